@@ -189,7 +189,7 @@ ORDER BY risk_score DESC NULLS LAST, transaction_id NULLS FIRST
 
 # Half-away-from-zero mean of money in exact integer arithmetic: amounts
 # are summed in millionths, then divided by the count with rounding.
-def _money_mean(col: str, scale_places: int = 2) -> str:
+def money_mean_sql(col: str, scale_places: int = 2) -> str:
     s = f"sum(CAST(round({col} * 1000000) AS HUGEINT)) FILTER (WHERE NOT isnan({col}))"
     n = f"count({col}) FILTER (WHERE NOT isnan({col}))"
     unit = 10 ** (6 - scale_places)
@@ -197,16 +197,16 @@ def _money_mean(col: str, scale_places: int = 2) -> str:
     return f"CASE WHEN bool_or(isnan({col})) THEN 'NaN'::DOUBLE WHEN {n} = 0 THEN NULL ELSE {exact} END"
 
 
-def _money_sum(col: str) -> str:
+def money_sum_sql(col: str) -> str:
     s = f"sum(CAST(round({col} * 1000000) AS HUGEINT)) FILTER (WHERE NOT isnan({col}))"
     return f"CASE WHEN bool_or(isnan({col})) THEN 'NaN'::DOUBLE ELSE CAST({s} AS DOUBLE) / 1000000 END"
 
 
 MONTHLY_SUMMARY_SQL = ENRICHED_BASE_SQL + f"""
 SELECT txn_year, txn_month, channel, transaction_direction,
-  {_money_sum('transaction_amount')} AS total_amount,
+  {money_sum_sql('transaction_amount')} AS total_amount,
   count(transaction_amount) AS total_count,
-  {_money_mean('transaction_amount')} AS average_amount,
+  {money_mean_sql('transaction_amount')} AS average_amount,
   max(transaction_amount) AS max_amount,
   CAST(sum(is_fraud) AS INTEGER) AS fraud_count
 FROM enriched WHERE transaction_status = 'SUCCESS'
@@ -218,12 +218,12 @@ CUSTOMER_RISK_PROFILE_SQL = ENRICHED_BASE_SQL + f"""
 , prof AS (
   SELECT customer_id,
     count(transaction_id) AS total_transactions,
-    round({_money_sum('transaction_amount')}, 2) AS total_amount,
-    {_money_mean('transaction_amount')} AS avg_amount,
+    round({money_sum_sql('transaction_amount')}, 2) AS total_amount,
+    {money_mean_sql('transaction_amount')} AS avg_amount,
     max(transaction_amount) AS max_single_txn,
     CAST(sum(is_fraud) AS BIGINT) AS fraud_incidents,
-    {_money_mean('CAST(credit_score AS DOUBLE)', 0)} AS avg_credit_score,
-    {_money_mean('account_balance')} AS avg_balance,
+    {money_mean_sql('CAST(credit_score AS DOUBLE)', 0)} AS avg_credit_score,
+    {money_mean_sql('account_balance')} AS avg_balance,
     max(risk_score) AS max_risk_score,
     CAST(sum(CAST(spike_flag AS INTEGER)) AS BIGINT) AS spike_count,
     count(DISTINCT merchant_category) AS unique_merchants,
