@@ -251,3 +251,63 @@ def late_rows_by_month(raw: DataFrame, grace_days: int = 0) -> DataFrame:
         money.amount_sum("transaction_amount").alias("late_amount"),
         F.max(F.date_diff(posted_day, d)).cast("int").alias("max_delay_days"),
     )
+
+
+def spend_anomalies(
+    enriched: DataFrame,
+    as_of,
+    recent_months: int = 6,
+    min_history: int = 3,
+    z_above: float = 3.0,
+    debit: str = "DEBIT",
+) -> DataFrame:
+    """Customer-months whose debit spend departs from the customer's own history.
+
+    Spend is summed per customer and calendar month (a partial aggregate), so
+    the window that compares each month with the customer's earlier months
+    (mean and population deviation of all earlier active months) runs over at
+    most one row per month. A month is flagged when it lies in the
+    ``recent_months`` before ``as_of``, has at least ``min_history`` earlier
+    active months, and its z-score exceeds ``z_above`` (or the history has no
+    spread and the month exceeds it).
+    """
+    amt = F.col("transaction_amount")
+    rows = enriched.filter(
+        F.col("customer_id").isNotNull()
+        & F.col("transaction_date").isNotNull()
+        & (F.col("transaction_direction") == debit)
+        & amt.isNotNull()
+        & ~F.isnan(amt)
+    )
+    month = F.trunc("transaction_date", "month")
+    monthly = rows.groupBy("customer_id", month.alias("month")).agg(
+        F.sum(amt.cast(SUM_DECIMAL)).cast("double").alias("debit_amount"),
+        F.count(F.lit(1)).alias("debit_count"),
+    )
+    w = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    hist = monthly.withColumns(
+        {
+            "history_months": F.count(F.lit(1)).over(w),
+            "history_mean": F.avg("debit_amount").over(w),
+            "history_std": F.stddev_pop("debit_amount").over(w),
+        }
+    )
+    z = (F.col("debit_amount") - F.col("history_mean")) / F.col("history_std")
+    end = F.lit(as_of).cast("date")
+    recent = (F.col("month") < end) & (F.col("month") >= F.add_months(F.trunc(end, "month"), -recent_months))
+    flagged = (
+        F.when(F.col("history_std") > 0, z > z_above)
+        .otherwise(F.col("debit_amount") > F.col("history_mean"))
+    )
+    return hist.withColumn("z_score", F.when(F.col("history_std") > 0, z)).filter(
+        recent & (F.col("history_months") >= min_history) & flagged
+    ).select(
+        "customer_id",
+        "month",
+        "debit_amount",
+        "debit_count",
+        "history_months",
+        "history_mean",
+        "history_std",
+        "z_score",
+    )

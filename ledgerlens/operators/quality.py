@@ -139,6 +139,24 @@ def value_counts(df: DataFrame, column: str, count_name: str = "row_count") -> D
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
 
 
+def frequency_tables(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Value counts of several columns in one pass (grouping sets), tagged by ``column``.
+
+    Each output row holds one column's value (the others NULL) and its count;
+    ``grouping_id`` tells a NULL value from a column not grouped.
+    """
+    gid = F.grouping_id(*columns)
+    agg = raw.groupingSets([[c] for c in columns], *columns).agg(
+        F.count(F.lit(1)).alias("row_count"), gid.alias("__gid")
+    )
+    n = len(columns)
+    tag = None
+    for i, c in enumerate(columns):
+        code = (1 << n) - 1 - (1 << (n - 1 - i))
+        tag = F.when(F.col("__gid") == code, F.lit(c)) if tag is None else tag.when(F.col("__gid") == code, F.lit(c))
+    return agg.withColumn("column", tag).drop("__gid")
+
+
 def fraud_flag_counts(raw: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     return (
         value_counts(raw, "is_fraud")

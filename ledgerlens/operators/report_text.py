@@ -13,17 +13,16 @@ def _lines(df: DataFrame, section: int, line, order=None) -> DataFrame:
     return df.select(F.lit(section).alias("section"), order.cast("string").alias("key"), line.alias("line"))
 
 
-def _fixed(spark, section: int, texts: list[str]) -> DataFrame:
-    return spark.createDataFrame(
-        [(section, f"{i:04d}", t) for i, t in enumerate(texts)], "section int, key string, line string"
-    )
+def _fixed(anchor: DataFrame, section: int, texts: list[str]) -> DataFrame:
+    """Constant lines, generated from a one-row table (no local data sent from Python)."""
+    rows = F.array(*[F.struct(F.lit(f"{i:04d}").alias("key"), F.lit(t).alias("line")) for i, t in enumerate(texts)])
+    return anchor.select(F.lit(section).alias("section"), F.inline(rows))
 
 
 def report_lines(report: DataFrame, status_counts: DataFrame, fraud_counts: DataFrame, verdict: DataFrame) -> DataFrame:
     """Ordered lines: header, checks, status and fraud-flag tables, verdict, issues."""
-    spark = report.sparkSession
     total = report.agg(F.max("total_rows").alias("t"))
-    header = _fixed(spark, 0, [RULE, "DATA QUALITY REPORT"])
+    header = _fixed(total, 0, [RULE, "DATA QUALITY REPORT"])
     stamp = total.select(
         F.lit(1).alias("section"),
         F.lit("0").alias("key"),
@@ -34,7 +33,7 @@ def report_lines(report: DataFrame, status_counts: DataFrame, fraud_counts: Data
             F.lit(RULE),
         ).alias("line"),
     )
-    checks_head = _fixed(spark, 2, ["", "-- CHECKS " + "-" * 50])
+    checks_head = _fixed(total, 2, ["", "-- CHECKS " + "-" * 50])
     checks = _lines(
         report,
         3,
@@ -48,14 +47,14 @@ def report_lines(report: DataFrame, status_counts: DataFrame, fraud_counts: Data
         ),
         F.lpad(F.col("ordinal").cast("string"), 6, "0"),
     )
-    status_head = _fixed(spark, 4, ["", "-- TRANSACTION STATUS VALUES " + "-" * 31])
+    status_head = _fixed(total, 4, ["", "-- TRANSACTION STATUS VALUES " + "-" * 31])
     status = _lines(
         status_counts,
         5,
         F.format_string("%-24s %10d", F.coalesce(F.col("transaction_status"), F.lit("<null>")), F.col("row_count")),
         F.coalesce(F.col("transaction_status"), F.lit("")),
     )
-    fraud_head = _fixed(spark, 6, ["", "-- FRAUD FLAG DISTRIBUTION " + "-" * 33])
+    fraud_head = _fixed(total, 6, ["", "-- FRAUD FLAG DISTRIBUTION " + "-" * 33])
     fraud = _lines(
         fraud_counts,
         7,
@@ -83,9 +82,10 @@ def report_lines(report: DataFrame, status_counts: DataFrame, fraud_counts: Data
         F.format_string("  . %s in %s : %d", F.col("check"), F.col("column_name"), F.col("violations")),
         F.lpad(F.col("ordinal").cast("string"), 6, "0"),
     )
-    footer = _fixed(spark, 10, [RULE])
+    footer = _fixed(total, 10, [RULE])
     parts = [header, stamp, checks_head, checks, status_head, status, fraud_head, fraud, verdict_lines, issues, footer]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("section", "key").select("line")
+    # A few dozen lines: sort them in one partition, with no sampling pass.
+    return out.coalesce(1).sortWithinPartitions("section", "key").select("line")

@@ -148,6 +148,11 @@ def late_rows_by_month(spark: SparkSession, tables_dir: str, grace_days: int = 0
     return analytics.late_rows_by_month(raw_transactions(spark, tables_dir), grace_days)
 
 
+def customer_spend_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent customer-months whose debit spend is far above the customer's own history."""
+    return analytics.spend_anomalies(enriched_of(spark, tables_dir), DEFAULT_CONFIG.as_of)
+
+
 # Reference SQL (DuckDB dialect) for the analytic views, used by the tests.
 _E = ENRICHED_BASE_SQL
 
@@ -305,3 +310,4 @@ FROM bank_txns
 WHERE CAST(timezone('UTC', posted_at) AS DATE) > last_day(transaction_date)
 GROUP BY ALL
 """
+

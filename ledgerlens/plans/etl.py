@@ -40,17 +40,19 @@ def write_quality_outputs(raw: DataFrame, path: str, cfg: PipelineConfig = DEFAU
     """Write the check table, the verdict and the text report; return the raw row count."""
     report = quality.transaction_quality_report(raw, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checks = report.orderBy("ordinal").drop("ordinal")
+        checks = report.coalesce(1).sortWithinPartitions("ordinal").drop("ordinal")
         writers.write_single_csv(checks, f"{path}/checks")
         verdict = quality.verdict(report)
         writers.write_single_csv(verdict, f"{path}/verdict")
-        lines = report_lines(
-            report,
-            quality.value_counts(raw, "transaction_status"),
-            quality.fraud_flag_counts(raw, cfg),
-            verdict,
+        freq = quality.frequency_tables(raw, ["transaction_status", "is_fraud"]).persist()
+        status = freq.filter(F.col("column") == "transaction_status").select("transaction_status", "row_count")
+        fraud = (
+            freq.filter(F.col("column") == "is_fraud")
+            .select("is_fraud", "row_count")
+            .withColumn("is_valid", F.col("is_fraud").isin(*cfg.valid_fraud_flags))
         )
-        writers.write_text(lines, f"{path}/report")
+        writers.write_text(report_lines(report, status, fraud, verdict), f"{path}/report")
+        freq.unpersist()
         total = report.agg(F.coalesce(F.max("total_rows"), F.lit(0))).first()[0]
     finally:
         report.unpersist()

@@ -80,3 +80,33 @@ def test_clean_state_slice_prunes(spark, folder):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "ST07" in plan
     assert got.filter(F.col("state") != "ST07").count() == 0
+
+
+def test_spend_anomalies_against_brute_force(spark):
+    import statistics
+    from collections import defaultdict
+
+    folder = data_dir("sf0.01")
+    got = {(r["customer_id"], r["month"]): r for r in analytics.customer_spend_anomalies(spark, folder).collect()}
+    rows = duck_for(folder).execute(
+        """SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS m, transaction_amount
+           FROM bank_txns WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+             AND upper(transaction_direction) = 'DEBIT' AND transaction_amount IS NOT NULL
+             AND NOT isnan(transaction_amount)"""
+    ).fetchall()
+    spend = defaultdict(lambda: defaultdict(float))
+    for c, m, a in rows:
+        spend[c][m] += a
+    import datetime as dt
+
+    expected = set()
+    for c, months in spend.items():
+        ordered = sorted(months)
+        for i, m in enumerate(ordered):
+            hist = [months[x] for x in ordered[:i]]
+            if not (dt.date(2024, 7, 1) <= m < dt.date(2025, 1, 1)) or len(hist) < 3:
+                continue
+            mean, std = statistics.fmean(hist), statistics.pstdev(hist)
+            if (std > 0 and (months[m] - mean) / std > 3.0) or (std == 0 and months[m] > mean):
+                expected.add((c, m))
+    assert set(got) == expected
