@@ -113,6 +113,6 @@ def alert_totals(enriched: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> D
 
 
 def enriched_order(df: DataFrame) -> DataFrame:
-    """Columns of an enriched table in contract order (extras after)."""
+    """Columns of an enriched table in output order (extras after)."""
     extra = [c for c in df.columns if c not in ENRICHED_COLUMNS]
     return df.select(*ENRICHED_COLUMNS, *extra)
