@@ -127,9 +127,11 @@ def enrich(
     df = add_hour_band(df)
     df = convert_currency(df, cfg.usd_rate)
     df = add_risk(df, cfg)
-    df = flag_large(df, threshold)
     df = days_since(df, cfg.as_of)
+    # The lag runs before the threshold join, so the per-segment table is
+    # built straight from the scan.
     df = previous_amount(df, cfg)
+    df = flag_large(df, threshold)
     return df.select(*base_cols, *ENRICHED_EXTRA_COLUMNS)
 
 
