@@ -62,7 +62,7 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly amounts per channel and direction, written as one CSV and read back in order."""
     path = f"{new_run_dir(spark, 'monthly_summary')}/monthly_summary"
-    writers.write_single_csv(reports.sort_monthly(reports.monthly_summary(_clean(spark, tables_dir))), path)
+    writers.write_single_csv(reports.sort_monthly_single(reports.monthly_summary(_clean(spark, tables_dir))), path)
     back = writers.read_csv(spark, path, MONTHLY_SCHEMA)
     return reports.sort_monthly(back)
 

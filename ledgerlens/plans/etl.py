@@ -85,7 +85,7 @@ def run_pipeline(
         enriched.unpersist()
 
     written = spark.read.parquet(f"{out}/clean_transactions")
-    monthly, monthly_obs = _observe(reports.sort_monthly(reports.monthly_summary(written)), "monthly")
+    monthly, monthly_obs = _observe(reports.sort_monthly_single(reports.monthly_summary(written)), "monthly")
     writers.write_single_csv(monthly, f"{out}/monthly_summary")
     profile, profile_obs = _observe(reports.sort_profiles(reports.customer_risk_profile(written, cfg)), "profile")
     writers.write_csv(profile, f"{out}/customer_risk_profile")
