@@ -60,3 +60,14 @@ def mid_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return data_dir("odd")
+
+
+@pytest.fixture(scope="module", autouse=True)
+def _release_between_modules(request):
+    """Free cached tables and stop leftover streams after each test module."""
+    yield
+    if "spark" in request.fixturenames:
+        session = request.getfixturevalue("spark")
+        for query in session.streams.active:
+            query.stop()
+        session.catalog.clearCache()
