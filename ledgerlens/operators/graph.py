@@ -5,7 +5,7 @@ star, so edges grow with device-customer pairs, never with pairs of
 customers). Components come from min-label propagation with pointer
 jumping: every round each node takes the smallest label among itself and
 its neighbours, then the label of its label. Rounds are DataFrame joins and
-aggregates; each round's labels are checkpointed to the shared checkpoint
+aggregates; the edges and each round's labels are checkpointed to the shared checkpoint
 folder, which keeps the plan short and lets a lost executor's work be
 re-read instead of recomputed from the start.
 """
@@ -26,11 +26,17 @@ def star_edges(pairs: DataFrame, node: str, via: str) -> DataFrame:
     return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(id, label) with label the smallest id of the node's component."""
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, label) with label the smallest id of the node's component.
+
+    ``edges`` holds each link in both directions. Labels only ever fall, so
+    the search ends when their sum stays the same.
+    """
     shared_root(nodes.sparkSession)
+    edges = edges.select("src", "dst").checkpoint()
     labels = nodes.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    total = _label_sum(labels)
+    while True:
         neighbour = (
             edges.join(labels.withColumnRenamed("id", "dst"), on="dst")
             .groupBy("src")
@@ -39,20 +45,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         step = labels.join(neighbour.withColumnRenamed("src", "id"), on="id", how="left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("__nl"), F.col("label"))).alias("label")
         )
+        step = step.checkpoint()
         parent = step.select(F.col("id").alias("label"), F.col("label").alias("__pl"))
-        jumped = step.join(parent, on="label", how="left").select(
+        labels = step.join(parent, on="label", how="left").select(
             "id", F.coalesce(F.col("__pl"), F.col("label")).alias("label")
         ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "__old"), on="id")
-            .filter(F.col("label") != F.col("__old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        before, total = total, _label_sum(labels)
+        if total == before:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(20,0)"))).first()[0]
 
 
 def device_groups(txns: DataFrame) -> DataFrame:

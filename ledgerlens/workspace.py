@@ -1,14 +1,12 @@
 """Where jobs keep intermediate tables, checkpoints and query outputs.
 
 The shared folder is the one the cluster names in ``spark.checkpoint.dir``.
-Only a local-mode session without that setting gets a private temporary
-folder; on a cluster the setting is required, since a machine-local folder
-is not visible to other executors.
+A session without that setting uses its warehouse folder, which all executors
+share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,11 +24,9 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="ledgerlens-")
-        sc.setCheckpointDir(root)
-        return root
-    raise RuntimeError(f"set {_CONF_KEY} to a folder shared by all executors")
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(root)
+    return root
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
