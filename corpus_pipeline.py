@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import jaccard, linededup, packing, quality, secrets
 from ledgerlens.llm.queries import LABELLED_CHARS, LABELLED_ROWS
-from ledgerlens.llm.staging import staged
+from ledgerlens.llm.staging import light, staged
 
 
 def _like(result: DataFrame, docs: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Of each group of documents that share four fifths of their five-word shingles, the one with the smallest id."""
     groups = jaccard.join_similar(docs, width=5, percent=80)
     spare = staged(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "similar-documents")
-    return docs.join(spare, on="doc_id", how="left_anti").select(docs.columns)
+    return docs.join(light(spare), on="doc_id", how="left_anti").select(docs.columns)
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

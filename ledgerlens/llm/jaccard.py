@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.staging import staged
+from ledgerlens.llm.staging import light, staged
 from ledgerlens.llm.textbytes import chain, hash_spans, mix, text_slices, words
 from ledgerlens.operators.graph import connected_components
 
@@ -142,7 +142,7 @@ class _Forest:
 
 
 def join_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links among ``sets``; with two sides, of those between the sides."""
+    """(set, first of its component) by the links among ``sets``; with two sides, by those between the sides."""
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     size = np.array([len(sets[i]) for i in order])
     side = side[order]
@@ -151,7 +151,7 @@ def join_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tu
     points = points.astype(np.uint16 if size[-1] < 1 << 16 else np.uint32)
     starts = np.arange(0, len(order), _BOX)
     boxes, least = np.maximum.reduceat(points, starts, axis=0), size[starts]
-    forest, links = _Forest(len(order)), []
+    forest = _Forest(len(order))
     for i in range(len(order)):
         last = int(np.searchsorted(size, size[i] * 100 // percent, side="right"))
         first_box, last_box = (i + 1) // _BOX, -(-last // _BOX)
@@ -173,8 +173,7 @@ def join_sets(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tu
             both = len(np.intersect1d(sets[order[i]], sets[order[j]], assume_unique=True))
             if 100 * both >= percent * (size[i] + size[j] - both):
                 forest.parent[b] = a
-                links.append((order[i], order[j]))
-    return links
+    return [(order[i], order[forest.root(i)]) for i in range(len(order)) if forest.root(i) != i]
 
 
 def _resolve(width: int, percent: int):
@@ -275,9 +274,10 @@ def join_similar(
     described = staged(source.mapInArrow(_describe(width, percent), _SETS), "shingle-sets")
 
     shown = described.filter("contents IS NOT NULL").select("set_id", F.explode("contents").alias("content"))
-    before = F.lag("set_id").over(Window.partitionBy("content").orderBy("set_id"))
-    chained = shown.withColumn("before", before).filter("before <> set_id")
-    families = _components(staged(chained.select(F.col("set_id").alias("src"), F.col("before").alias("dst")).distinct(), "shared-contents"))
+    # A running first value passes over a content's sets in order and never holds them together.
+    so_far = Window.partitionBy("content").orderBy("set_id").rowsBetween(Window.unboundedPreceding, 0)
+    spokes = shown.select(F.col("set_id").alias("src"), F.first("set_id").over(so_far).alias("dst"))
+    families = _components(staged(spokes.filter("src <> dst").distinct(), "shared-contents"))
 
     one = described.filter("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")
@@ -286,7 +286,7 @@ def join_similar(
         families.select(F.col("id").alias("set_id"), F.col("label").alias("family")).join(one, on="set_id"), "set-families"
     )
     tasks = _tasks(members.select("family", "set_id", "n"), percent, leaf)
-    texts = source.join(members.select("doc_id", "set_id"), on="doc_id")
+    texts = source.join(light(members.select("doc_id", "set_id")), on="doc_id")
     links = staged(
         texts.join(tasks, on="set_id").groupBy("task").applyInArrow(_resolve(width, percent), _LINKS), "similar-sets"
     )

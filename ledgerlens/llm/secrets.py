@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.staging import staged
+from ledgerlens.llm.staging import light, staged
 
 # (kind, pattern, group that holds the value, least length of the value)
 BASE_KINDS = (
@@ -131,13 +131,13 @@ def find_secrets(
         )
     )
     spans = staged(spans, "secret-spans")
-    text_hash = F.xxhash64(F.coalesce(F.col(text_column), F.lit("")))
-    same = F.col(id_column).eqNullSafe(F.col("__id")) & (text_hash == F.col("__text_hash"))
+    same = F.col(id_column).eqNullSafe(F.col("__id")) & (F.col("__own_hash") == F.col("__text_hash"))
     none = F.array().cast(spans.schema["secrets"].dataType)
     return (
-        docs.join(spans, same, "left")
+        docs.withColumn("__own_hash", F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))))
+        .join(light(spans), same, "left")
         .withColumn("secrets", F.coalesce("secrets", none))
-        .drop("__id", "__text_hash")
+        .drop("__id", "__text_hash", "__own_hash")
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens.workspace import new_run_dir
 
@@ -16,3 +17,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def light(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a staged table of narrow rows for broadcasting, if it has at most ``rows`` of them.
+
+    Beyond that it is returned as it is, and a join with it shuffles both sides.
+    """
+    return F.broadcast(table) if table.count() <= rows else table
