@@ -17,7 +17,7 @@ _NAN = float("nan")
 
 
 def _finite(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
+    return F.when(~F.isnan(c) & (F.abs(c) < float("inf")), c)
 
 
 def _has_nan(c: Column) -> Column:

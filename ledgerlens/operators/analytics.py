@@ -16,41 +16,17 @@ from ledgerlens.config import DEFAULT_CONFIG, PipelineConfig
 from ledgerlens.functions import money, rules
 from ledgerlens.functions.timeutil import utc_date
 from ledgerlens.operators.features import alert_flag
+from ledgerlens.operators.profiling import distinct_count
 from ledgerlens.operators.reports import customer_measures, is_success
 
 SUM_DECIMAL = money.SUM_DECIMAL
 
 
-def distinct_per_group(
-    df: DataFrame, groups: Sequence[str], value: str, exact_below: int = 1000, rsd: float = 0.01
-) -> DataFrame:
-    """Distinct non-NULL ``value`` count per group: sketch for big groups, exact for small.
-
-    HyperLogLog++ estimates every group in one pass. Groups estimated below
-    ``exact_below`` are recounted exactly from their distinct (group, value)
-    pairs, which are few by construction.
-    """
-    est = df.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("__rows"),
-        F.approx_count_distinct(value, rsd).alias("__est"),
+def distinct_per_group(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Rows and distinct non-NULL ``value`` count per group, by one mergeable sketch a group."""
+    return df.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("__rows"), distinct_count(df, value).alias("__distinct")
     )
-    small = est.filter(F.col("__est") < exact_below).select(*groups)
-    pairs = df.filter(F.col(value).isNotNull()).join(small, on=_null_safe(df, small, groups), how="left_semi")
-    exact = pairs.groupBy(*groups).agg(F.countDistinct(value).alias("__exact"))
-    out = est.join(exact, on=_null_safe(est, exact, groups), how="left")
-    return out.select(
-        *[est[g] for g in groups],
-        F.col("__rows"),
-        F.coalesce(F.col("__exact"), F.when(F.col("__est") < exact_below, F.lit(0)), F.col("__est")).alias("__distinct"),
-    )
-
-
-def _null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
 
 
 def hour_band_summary(clean: DataFrame) -> DataFrame:

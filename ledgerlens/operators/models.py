@@ -100,14 +100,14 @@ def _assign(points: DataFrame, centres: list[list[float]], features: Sequence[st
     return points.withColumn("distance", best_d).withColumn("segment", seg.cast("int"))
 
 
-def kmeans_segments(profile: DataFrame, k: int = 5, seed: int = 42, max_rounds: int = 200) -> DataFrame:
+def kmeans_segments(profile: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     feats = list(SEGMENT_FEATURES)
     points = standardized(profile, feats).persist()
     try:
         vec = VectorAssembler(inputCols=feats, outputCol="features").transform(points)
         init = KMeans(k=k, seed=seed, maxIter=50, initMode="k-means||").fit(vec)
         centres = [list(map(float, c)) for c in init.clusterCenters()]
-        for _ in range(max_rounds):
+        while True:
             assigned = _assign(points, centres, feats)
             stats = assigned.groupBy("segment").agg(F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f) for f in feats])
             got = {r["segment"]: [r[f] for f in feats] for r in stats.collect()}

@@ -1,6 +1,6 @@
 """Column profiles and sketch-based summaries.
 
-Sketches (HyperLogLog++, the quantile sketch) merge per partition, so they
+Sketches (theta sketches, the quantile sketch) merge per partition, so they
 cost one pass and a tiny shuffle regardless of input size.
 """
 
@@ -8,45 +8,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Columns whose sketch estimate falls below this get an exact distinct count
-# (cheap, as partial aggregation keeps few values per partition).
-EXACT_BELOW = 1000
+# Theta sketches keep 2^14 hashes: exact up to that many distinct values, and
+# within about 1% beyond.
+SKETCH_BITS = 14
 
 
-def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per column: non-NULL count, NULL count and estimated distinct values.
+def distinct_count(df: DataFrame, column: str) -> Column:
+    """Aggregate: the number of distinct non-NULL values, by one mergeable sketch.
 
-    Estimates below ``EXACT_BELOW`` are replaced by exact counts. The choice
-    needs the estimates, a handful of numbers, on the driver.
+    The sketch takes numbers and text. Other types, and text that may be
+    empty, are passed as text with a mark in front.
     """
+    value = F.col(f"`{column}`")
+    if not isinstance(df.schema[column].dataType, (T.IntegerType, T.LongType)):
+        value = F.concat(F.lit("="), value.cast("string"))
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_BITS)), F.lit(0)).cast("long")
+
+
+def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per column: non-NULL count, NULL count and estimated distinct values, in one pass."""
     cols = list(columns or df.columns)
-    sketch = df.agg(
+    counts = df.agg(
         F.count(F.lit(1)).alias("__rows"),
-        *[F.count(F.col(f"`{c}`")).alias(f"__nn{i}") for i, c in enumerate(cols)],
-        *[F.approx_count_distinct(F.col(f"`{c}`"), DISTINCT_RSD).alias(f"__ad{i}") for i, c in enumerate(cols)],
+        *[F.count(F.col(f"`{c}`")).alias(f"__filled{i}") for i, c in enumerate(cols)],
+        *[distinct_count(df, c).alias(f"__distinct{i}") for i, c in enumerate(cols)],
     )
-    estimates = sketch.select(*[f"__ad{i}" for i in range(len(cols))]).first()
-    low = [i for i in range(len(cols)) if estimates is not None and estimates[i] < EXACT_BELOW]
-    if low:
-        exact = df.agg(*[F.countDistinct(F.col(f"`{cols[i]}`")).alias(f"__ex{i}") for i in low])
-        sketch = sketch.crossJoin(exact)
-    entries = []
-    for i, c in enumerate(cols):
-        distinct = F.col(f"__ex{i}") if i in low else F.col(f"__ad{i}")
-        entries.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"__nn{i}").cast("long").alias("non_null"),
-                (F.col("__rows") - F.col(f"__nn{i}")).cast("long").alias("nulls"),
-                distinct.cast("long").alias("approx_distinct"),
-            )
+    entries = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.col(f"__filled{i}").alias("non_null"),
+            (F.col("__rows") - F.col(f"__filled{i}")).alias("nulls"),
+            F.col(f"__distinct{i}").alias("approx_distinct"),
         )
-    return sketch.select(F.inline(F.array(*entries)))
+        for i, c in enumerate(cols)
+    ]
+    return counts.select(F.inline(F.array(*entries)))
 
 
 def approx_quantiles(

@@ -2,90 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-RULE = "=" * 60
-
+from functools import reduce
 
-def _lines(df: DataFrame, section: int, line, order=None) -> DataFrame:
-    order = order if order is not None else F.lit(0)
-    return df.select(F.lit(section).alias("section"), order.cast("string").alias("key"), line.alias("line"))
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
-def _fixed(anchor: DataFrame, section: int, texts: list[str]) -> DataFrame:
-    """Constant lines, generated from a one-row table (no local data sent from Python)."""
-    rows = F.array(*[F.struct(F.lit(f"{i:04d}").alias("key"), F.lit(t).alias("line")) for i, t in enumerate(texts)])
-    return anchor.select(F.lit(section).alias("section"), F.inline(rows))
+def _part(rows: DataFrame, section: int, line: Column, order: Column | None = None) -> DataFrame:
+    return rows.select(F.lit(section).alias("section"), (F.lit(0) if order is None else order).cast("long").alias("nth"), line.alias("line"))
 
 
 def report_lines(report: DataFrame, status_counts: DataFrame, fraud_counts: DataFrame, verdict: DataFrame) -> DataFrame:
-    """Ordered lines: header, checks, status and fraud-flag tables, verdict, issues."""
-    total = report.agg(F.max("total_rows").alias("t"))
-    header = _fixed(total, 0, [RULE, "DATA QUALITY REPORT"])
-    stamp = total.select(
-        F.lit(1).alias("section"),
-        F.lit("0").alias("key"),
-        F.format_string(
-            "Generated : %s%nTotal Rows : %d%n%s",
-            F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss"),
-            F.coalesce(F.col("t"), F.lit(0)),
-            F.lit(RULE),
-        ).alias("line"),
-    )
-    checks_head = _fixed(total, 2, ["", "-- CHECKS " + "-" * 50])
-    checks = _lines(
-        report,
-        3,
-        F.format_string(
-            "%-26s %-24s %10d  (%5.1f%%)%s",
-            F.col("check"),
-            F.col("column_name"),
-            F.col("violations"),
-            F.coalesce(F.col("pct"), F.lit(0.0)),
-            F.when(F.col("is_issue"), F.lit("  ISSUE")).otherwise(F.lit("")),
-        ),
-        F.lpad(F.col("ordinal").cast("string"), 6, "0"),
+    """The verdict first, then what to fix, all checks, and how statuses and fraud flags are spread."""
+    outcome = F.when(F.col("status") == "PASS", "is fit for use").otherwise("needs repair")
+    summary = F.format_string(
+        "The transaction export %s (%s): %d of its checks found blocking problems in %d rows.",
+        outcome,
+        F.col("status"),
+        F.col("issue_count"),
+        F.col("total_rows"),
     )
-    status_head = _fixed(total, 4, ["", "-- TRANSACTION STATUS VALUES " + "-" * 31])
-    status = _lines(
-        status_counts,
-        5,
-        F.format_string("%-24s %10d", F.coalesce(F.col("transaction_status"), F.lit("<null>")), F.col("row_count")),
-        F.coalesce(F.col("transaction_status"), F.lit("")),
+    checked_at = F.concat(F.lit("Checked at "), F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss z"))
+    share = F.coalesce(F.format_string("%.1f%% of rows", "pct"), F.lit("no rows"))
+    finding = F.format_string("%s / %s: %d (%s)", "column_name", "check", "violations", share)
+    status = F.format_string("%s: %d", F.coalesce("transaction_status", F.lit("(none)")), F.col("row_count"))
+    flag = F.format_string(
+        "%s: %d%s",
+        F.coalesce(F.col("is_fraud").cast("string"), F.lit("(none)")),
+        F.col("row_count"),
+        F.when(F.col("is_valid"), "").otherwise(", not a known flag"),
     )
-    fraud_head = _fixed(total, 6, ["", "-- FRAUD FLAG DISTRIBUTION " + "-" * 33])
-    fraud = _lines(
-        fraud_counts,
-        7,
-        F.format_string(
-            "%-24s %10d%s",
-            F.coalesce(F.col("is_fraud").cast("string"), F.lit("<null>")),
-            F.col("row_count"),
-            F.when(~F.col("is_valid"), F.lit("  invalid")).otherwise(F.lit("")),
-        ),
-        F.lpad(F.coalesce(F.col("is_fraud") + F.lit(2_000_000_000), F.lit(0)).cast("string"), 12, "0"),
-    )
-    verdict_lines = verdict.select(
-        F.lit(8).alias("section"),
-        F.lit("0").alias("key"),
-        F.format_string(
-            "%n%s%nOVERALL STATUS : %s - %d issue(s) found",
-            F.lit(RULE),
-            F.col("status"),
-            F.col("issue_count"),
-        ).alias("line"),
-    )
-    issues = _lines(
-        report.filter(F.col("is_issue")),
-        9,
-        F.format_string("  . %s in %s : %d", F.col("check"), F.col("column_name"), F.col("violations")),
-        F.lpad(F.col("ordinal").cast("string"), 6, "0"),
-    )
-    footer = _fixed(total, 10, [RULE])
-    parts = [header, stamp, checks_head, checks, status_head, status, fraud_head, fraud, verdict_lines, issues, footer]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+
+    def title(section: int, text: str) -> DataFrame:
+        return _part(verdict, section, F.lit(f"\n## {text}"))
+
+    parts = [
+        _part(verdict, 0, summary),
+        _part(verdict, 1, checked_at),
+        title(2, "To repair"),
+        _part(report.filter("is_issue"), 3, F.concat(F.lit("- "), finding), F.col("ordinal")),
+        title(4, "Every check"),
+        _part(report, 5, finding, F.col("ordinal")),
+        title(6, "Rows by status"),
+        _part(status_counts, 7, status, -F.col("row_count")),
+        title(8, "Rows by fraud flag"),
+        _part(fraud_counts, 9, flag, -F.col("row_count")),
+    ]
     # A few dozen lines: sort them in one partition, with no sampling pass.
-    return out.coalesce(1).sortWithinPartitions("section", "key").select("line")
+    lines = reduce(DataFrame.unionByName, parts)
+    return lines.repartition(1).sortWithinPartitions("section", "nth", "line").select("line")

@@ -55,7 +55,7 @@ def sort_monthly(monthly: DataFrame) -> DataFrame:
 def sort_monthly_single(monthly: DataFrame) -> DataFrame:
     """The monthly summary in key order in one partition (it has one row per
     month, channel and direction, so it is small); no range-sampling pass."""
-    return monthly.coalesce(1).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in MONTHLY_KEYS])
+    return monthly.repartition(1).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in MONTHLY_KEYS])
 
 
 def customer_measures(clean: DataFrame, keys: list[str], cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:

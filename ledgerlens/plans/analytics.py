@@ -97,8 +97,9 @@ def state_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_state_slice(spark: SparkSession, tables_dir: str, state: str = "ST07") -> DataFrame:
     """Write the clean table, then read one state back; only that partition's files are read."""
     path = f"{new_run_dir(spark, 'clean_state_slice')}/clean_transactions"
-    writers.write_clean(_clean(spark, tables_dir), path)
-    return writers.read_clean(spark, path, state=state)
+    clean = _clean(spark, tables_dir)
+    writers.write_clean(clean, path)
+    return writers.read_partitioned(spark, path, clean.schema).filter(F.col("state") == state)
 
 
 def customer_history_lookup(spark: SparkSession, tables_dir: str, customer_id: int | None = None) -> DataFrame:

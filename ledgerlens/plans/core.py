@@ -44,15 +44,17 @@ def enriched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful rows, written partitioned by state, read back."""
     path = f"{new_run_dir(spark, 'clean_transactions')}/clean_transactions"
-    writers.write_clean(reports.clean_transactions(enriched_of(spark, tables_dir)), path)
-    return writers.read_clean(spark, path)
+    clean = _clean(spark, tables_dir)
+    writers.write_clean(clean, path)
+    return writers.read_partitioned(spark, path, clean.schema)
 
 
 def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert rows of any status, written partitioned by risk label, read back in score order."""
     path = f"{new_run_dir(spark, 'fraud_alerts')}/fraud_alerts"
-    writers.write_alerts(reports.fraud_alerts(enriched_of(spark, tables_dir)), path)
-    return reports.sort_alerts(writers.read_alerts(spark, path))
+    alerts = reports.fraud_alerts(enriched_of(spark, tables_dir))
+    writers.write_alerts(alerts, path)
+    return reports.sort_alerts(writers.read_partitioned(spark, path, alerts.schema))
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,16 +10,15 @@ Layout under ``output_dir``::
     monthly_summary/               one CSV with header
     customer_risk_profile/         CSV with header, ordered by risk
 
-The quality verdict stops nothing. The enriched table is persisted once and
-feeds both the clean table and the alerts; the monthly summary and the
-profiles are computed from the written clean table, which needs only the
-columns they use. Row counts are observed on the writes themselves.
+The quality verdict stops nothing. Every output is computed from the raw
+table by its own plan, which reads only the columns it needs. Row counts are
+taken from the written files.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, PipelineConfig
@@ -40,7 +39,7 @@ def write_quality_outputs(raw: DataFrame, path: str, cfg: PipelineConfig = DEFAU
     """Write the check table, the verdict and the text report; return the raw row count."""
     report = quality.transaction_quality_report(raw, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checks = report.coalesce(1).sortWithinPartitions("ordinal").drop("ordinal")
+        checks = report.repartition(1).sortWithinPartitions("ordinal").drop("ordinal")
         writers.write_single_csv(checks, f"{path}/checks")
         verdict = quality.verdict(report)
         writers.write_single_csv(verdict, f"{path}/verdict")
@@ -59,11 +58,6 @@ def write_quality_outputs(raw: DataFrame, path: str, cfg: PipelineConfig = DEFAU
     return int(total)
 
 
-def _observe(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def run_pipeline(
     spark: SparkSession,
     input_path: str,
@@ -76,26 +70,22 @@ def run_pipeline(
     raw = read_transactions(spark, input_path, fmt)
     raw_rows = write_quality_outputs(raw, f"{out}/data_quality_report", cfg)
 
-    enriched = enrich(raw, cfg).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean, clean_obs = _observe(reports.clean_transactions(enriched, cfg), "clean")
-        writers.write_clean(clean, f"{out}/clean_transactions")
-        alert_obs = writers.write_alerts(reports.fraud_alerts(enriched, cfg), f"{out}/fraud_alerts")
-    finally:
-        enriched.unpersist()
-
-    written = spark.read.parquet(f"{out}/clean_transactions")
-    monthly, monthly_obs = _observe(reports.sort_monthly_single(reports.monthly_summary(written)), "monthly")
+    enriched = enrich(raw, cfg)
+    clean = reports.clean_transactions(enriched, cfg)
+    alerts = reports.fraud_alerts(enriched, cfg)
+    writers.write_clean(clean, f"{out}/clean_transactions")
+    writers.write_alerts(alerts, f"{out}/fraud_alerts")
+    monthly = reports.sort_monthly_single(reports.monthly_summary(clean))
     writers.write_single_csv(monthly, f"{out}/monthly_summary")
-    profile, profile_obs = _observe(reports.sort_profiles(reports.customer_risk_profile(written, cfg)), "profile")
+    profile = reports.sort_profiles(reports.customer_risk_profile(clean, cfg))
     writers.write_csv(profile, f"{out}/customer_risk_profile")
 
     row = (
         raw_rows,
-        clean_obs.get["rows"],
-        alert_obs.get["rows"],
-        monthly_obs.get["rows"],
-        profile_obs.get["rows"],
+        writers.read_partitioned(spark, f"{out}/clean_transactions", clean.schema).count(),
+        writers.read_partitioned(spark, f"{out}/fraud_alerts", alerts.schema).count(),
+        writers.read_csv(spark, f"{out}/monthly_summary", monthly.schema).count(),
+        writers.read_csv(spark, f"{out}/customer_risk_profile", profile.schema).count(),
         len(ENRICHED_COLUMNS) + len([c for c in raw.columns if c not in ENRICHED_COLUMNS]),
     )
     return spark.createDataFrame([row], RUN_COUNTS_SCHEMA)

@@ -10,13 +10,12 @@ run recomputes the features of every customer bucket it touches:
   per run so that a replayed run replaces exactly its own rows;
 * ``clean/state=.../cbucket=...`` is the clean table, partitioned by state
   and by a hash bucket of the customer; a run rewrites only the partitions
-  of touched buckets (dynamic partition overwrite), so its cost follows the
-  batch, not the table;
+  of touched buckets (dynamic partition overwrite);
 * ``monthly/version=N`` snapshots of the monthly summary restate only the
   months that received rows;
-* ``loaded/post_day=...`` records the batches loaded, written last, so a
-  stopped run is redone from its first batch not recorded. Replays rewrite
-  the same partitions with the same rows.
+* ``runs/run_no=N`` names the posting days of a run and is written first;
+  ``loaded`` records them once all else is written. A stopped run is redone
+  under its own number, which rewrites the same partitions with the same rows.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from ledgerlens.config import DEFAULT_CONFIG, PipelineConfig
 from ledgerlens.functions.timeutil import utc_date
 from ledgerlens.operators import reports
 from ledgerlens.operators.features import amount_threshold, enrich
-from ledgerlens.sources.schema import ENRICHED_COLUMNS, TRANSACTION_COLUMNS
+from ledgerlens.sources.schema import ENRICHED_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from ledgerlens.streaming.store import SnapshotTable, path_exists
 from ledgerlens.workspace import new_run_dir
 
@@ -56,15 +55,30 @@ class IncrementalStore:
         self.received = f"{self.root}/received"
         self.clean = f"{self.root}/clean"
         self.loaded = f"{self.root}/loaded"
+        self.runs = f"{self.root}/runs"
         self.monthly = SnapshotTable(spark, f"{self.root}/monthly")
 
+    def _days(self, path: str) -> dict[int, list[dt.date]]:
+        """Posting days by run number."""
+        out: dict[int, list[dt.date]] = {}
+        if path_exists(self.spark, path):
+            for row in self.spark.read.schema("post_day date, run_no int").parquet(path).distinct().collect():
+                out.setdefault(row["run_no"], []).append(row["post_day"])
+        return {n: sorted(days) for n, days in out.items()}
+
     def loaded_days(self) -> set[dt.date]:
-        if not path_exists(self.spark, self.loaded):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(self.loaded).select("post_day").distinct().collect()}
+        return {day for days in self._days(self.loaded).values() for day in days}
+
+    def stopped_runs(self) -> dict[int, list[dt.date]]:
+        done = self._days(self.loaded)
+        return {n: days for n, days in sorted(self._days(self.runs).items()) if n not in done}
+
+    def next_run(self) -> int:
+        return max(self._days(self.runs), default=0) + 1
 
     def read_clean(self) -> DataFrame:
-        return self.spark.read.parquet(self.clean).select(*ENRICHED_COLUMNS)
+        columns = enrich(self.spark.createDataFrame([], TRANSACTION_SCHEMA)).select(*ENRICHED_COLUMNS).schema
+        return self.spark.read.schema(columns).parquet(self.clean).select(*ENRICHED_COLUMNS)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
@@ -82,17 +96,20 @@ def load_days(
     spark: SparkSession, raw: DataFrame, store: IncrementalStore, days: list[dt.date], run_no: int,
     cfg: PipelineConfig = DEFAULT_CONFIG,
 ) -> None:
-    """Load the posting-day batches ``days`` (consecutive, in order) as one run."""
+    """Load exactly the posting-day batches ``days`` as one run."""
     if not days:
         return
-    lo = F.lit(days[0].isoformat()).cast("date")
-    hi = F.lit(days[-1].isoformat()).cast("date")
-    batch = posting_day(raw).filter((F.col("post_day") >= lo) & (F.col("post_day") <= hi))
+    marks = spark.createDataFrame([(d.isoformat(),) for d in days], "post_day string").select(
+        F.col("post_day").cast("date").alias("post_day"), F.lit(run_no).alias("run_no")
+    )
+    _overwrite_partitions(marks, store.runs, "run_no")
+    batch = posting_day(raw).filter(F.col("post_day").isin(*days))
     _overwrite_partitions(
         batch.select(*TRANSACTION_COLUMNS, F.lit(run_no).alias("run_no")), store.received, "run_no"
     )
 
-    received = spark.read.parquet(store.received).filter(F.col("run_no") <= run_no).select(*TRANSACTION_COLUMNS)
+    stored = batch.select(*TRANSACTION_COLUMNS, F.lit(run_no).alias("run_no")).schema
+    received = spark.read.schema(stored).parquet(store.received).filter(F.col("run_no") <= run_no).select(*TRANSACTION_COLUMNS)
     touched = batch.select(customer_bucket().alias("cbucket")).distinct()
     affected = received.withColumn("cbucket", customer_bucket()).join(touched, on="cbucket", how="left_semi")
     threshold = amount_threshold(received, cfg)
@@ -128,9 +145,6 @@ def load_days(
         summary = kept.unionByName(restated)
     store.monthly.write(summary, run_no)
 
-    marks = spark.createDataFrame([(d.isoformat(),) for d in days], "post_day string").select(
-        F.col("post_day").cast("date").alias("post_day"), F.lit(run_no).alias("run_no")
-    )
     marks.write.mode("append").parquet(store.loaded)
 
 
@@ -138,11 +152,12 @@ def run_incremental(
     spark: SparkSession, raw: DataFrame, store: IncrementalStore, days_per_run: int = 250,
     cfg: PipelineConfig = DEFAULT_CONFIG,
 ) -> None:
-    """Load every pending posting day, ``days_per_run`` consecutive days per run."""
+    """Redo a stopped run, then load every pending posting day, at most ``days_per_run`` at a time."""
+    for run_no, days in store.stopped_runs().items():
+        load_days(spark, raw, store, days, run_no, cfg)
     todo = pending_days(raw, store)
-    start = len(store.monthly.versions())
     for i in range(0, len(todo), days_per_run):
-        load_days(spark, raw, store, todo[i: i + days_per_run], start + i // days_per_run + 1, cfg)
+        load_days(spark, raw, store, todo[i : i + days_per_run], store.next_run(), cfg)
 
 
 def _store(spark: SparkSession, tables_dir: str, name: str) -> tuple[IncrementalStore, DataFrame]:

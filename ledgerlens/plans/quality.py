@@ -20,8 +20,12 @@ def _report(df: DataFrame) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per check of the raw export, in report order."""
-    return _report(quality.transaction_quality_report(raw_transactions(spark, tables_dir)))
+    """One row per check of the raw export, in report order; also written as a headed CSV."""
+    report = quality.transaction_quality_report(raw_transactions(spark, tables_dir))
+    report = report.repartition(1).sortWithinPartitions("ordinal").drop("ordinal")
+    path = new_run_dir(spark, "data_quality_report")
+    writers.write_single_csv(report, path)
+    return writers.read_csv(spark, path, report.schema)
 
 
 def data_quality_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,9 +99,10 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = cleansing.with_reasons(raw_transactions(spark, tables_dir))
     outcome = F.when(F.size("reasons") > 0, "quarantined").otherwise("accepted")
     path = f"{new_run_dir(spark, 'quarantine_invalid_rows')}/split"
-    tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    cols = tagged.columns
-    return spark.read.parquet(f"{path}/outcome=quarantined").select(*cols)
+    split = tagged.withColumn("outcome", outcome)
+    split.write.partitionBy("outcome").parquet(path)
+    written = writers.read_partitioned(spark, path, split.schema)
+    return written.filter("outcome = 'quarantined'").drop("outcome")
 
 
 def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,25 @@ def test_runs_and_replay_match_full_rebuild(spark, folder, tmp_path):
     assert_same(store.monthly.read(), con, core.MONTHLY_SUMMARY_SQL)
 
 
+def test_earlier_day_and_stopped_run(spark, tmp_path, monkeypatch):
+    raw = read_table(spark, data_dir("sf0.001"), "bank_txns").cache()
+    store = incremental.IncrementalStore(spark, str(tmp_path / "inc"))
+    days = incremental.pending_days(raw, store)
+    # The middle day arrives last, and the run that brings it and its neighbours stops before its summary.
+    incremental.load_days(spark, raw, store, days[1::2], 1)
+    write = type(store.monthly).write
+    with monkeypatch.context() as m:
+        m.setattr(type(store.monthly), "write", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.run_incremental(spark, raw, store)
+    assert type(store.monthly).write is write and list(store.stopped_runs()) == [2]
+    incremental.run_incremental(spark, raw, store)
+    assert incremental.pending_days(raw, store) == [] and not store.stopped_runs()
+    con = duck_for(data_dir("sf0.001"))
+    assert store.read_clean().count() == con.execute(f"SELECT count(*) FROM ({core.CLEAN_TRANSACTIONS_SQL})").fetchall()[0][0]
+    assert_same(store.monthly.read(), con, core.MONTHLY_SUMMARY_SQL)
+
+
 def test_job_functions(spark):
     folder = data_dir("sf0.001")
     con = duck_for(folder)

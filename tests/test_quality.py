@@ -80,4 +80,4 @@ def test_column_profile_counts(spark, folder):
 def test_quality_text_report(spark, folder):
     lines = [r["line"] for r in quality.quality_report_text(spark, folder).orderBy("line_no").collect()]
     text = "\n".join(lines)
-    assert "DATA QUALITY REPORT" in text and "OVERALL STATUS : FAIL" in text
+    assert "needs repair (FAIL)" in lines[0] and "## Every check" in text
