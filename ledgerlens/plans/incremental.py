@@ -103,7 +103,7 @@ def load_days(
         F.col("post_day").cast("date").alias("post_day"), F.lit(run_no).alias("run_no")
     )
     _overwrite_partitions(marks, store.runs, "run_no")
-    batch = posting_day(raw).filter(F.col("post_day").isin(*days))
+    batch = posting_day(raw).filter(F.col("post_day").isin(*[F.lit(d.isoformat()).cast("date") for d in days]))
     _overwrite_partitions(
         batch.select(*TRANSACTION_COLUMNS, F.lit(run_no).alias("run_no")), store.received, "run_no"
     )
