@@ -147,6 +147,42 @@ def alerts_by_zone(alerts: DataFrame, branches: DataFrame) -> DataFrame:
     )
 
 
+def branch_zone_monthly_totals(
+    enriched: DataFrame, branches: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Successful rows, amounts and customers, and alerts of any status, per branch zone and month."""
+    ok = is_success(cfg)
+    flagged = enriched.withColumns({"__ok": F.coalesce(ok, F.lit(False)), "__alert": alert_flag(enriched, cfg)})
+    joined = flagged.filter("__ok OR __alert").join(branches.select("branch_code", "zone"), on="branch_code", how="left")
+    return joined.groupBy(F.coalesce("zone", F.lit("UNASSIGNED")).alias("zone"), "txn_year", "txn_month").agg(
+        F.count_if("__ok").alias("txn_rows"),
+        money.amount_sum(F.when(F.col("__ok"), F.col("transaction_amount"))).alias("total_amount"),
+        F.countDistinct(F.when(F.col("__ok"), F.col("customer_id"))).alias("customers"),
+        F.count_if("__alert").alias("alerts"),
+    )
+
+
+def alert_precision_by_rule(breakdown: DataFrame) -> DataFrame:
+    """Per alert rule, the share of its alerts that are confirmed fraud.
+
+    Takes :func:`alert_reason_breakdown`: confirmed fraud is itself a rule
+    there, so its few combinations hold all counts that are needed.
+    """
+    names = [c for c in breakdown.columns if c.startswith("by_")]
+    counts = breakdown.agg(
+        *[F.coalesce(F.sum(F.when(F.col(n), F.col("alerts"))), F.lit(0)).alias(n) for n in names],
+        *[
+            F.coalesce(F.sum(F.when(F.col(n) & F.col("by_fraud_flag"), F.col("alerts"))), F.lit(0)).alias(f"{n}_fraud")
+            for n in names
+        ],
+    )
+    rows = F.array(
+        *[F.struct(F.lit(n).alias("rule"), F.col(n).alias("alerts"), F.col(f"{n}_fraud").alias("confirmed_fraud")) for n in names]
+    )
+    share = F.when(F.col("alerts") > 0, F.col("confirmed_fraud") / F.col("alerts"))
+    return counts.select(F.inline(rows)).withColumn("precision", share)
+
+
 def monthly_fraud_check(monthly: DataFrame, threshold: int = 100) -> DataFrame:
     per_month = monthly.groupBy("txn_year", "txn_month").agg(
         F.coalesce(F.sum("fraud_count"), F.lit(0)).cast("long").alias("fraud_count")

@@ -86,6 +86,16 @@ def alerts_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.alerts_by_zone(alerts, read_table(spark, tables_dir, "branches"))
 
 
+def branch_zone_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.branch_zone_monthly_totals(
+        enriched_of(spark, tables_dir), read_table(spark, tables_dir, "branches")
+    )
+
+
+def alert_precision_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.alert_precision_by_rule(analytics.alert_reason_breakdown(enriched_of(spark, tables_dir)))
+
+
 def monthly_fraud_spike_check(spark: SparkSession, tables_dir: str, threshold: int = 100) -> DataFrame:
     return analytics.monthly_fraud_check(reports.monthly_summary(_clean(spark, tables_dir)), threshold)
 
