@@ -91,12 +91,15 @@ def days_since(df: DataFrame, as_of) -> DataFrame:
 
 
 def previous_amount(df: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Customer's preceding amount, its delta and the spike flag, over all statuses."""
+    """Customer's preceding amount, its delta and the spike flag, over all statuses.
+
+    Rows tied in the customer's order follow each other by amount.
+    """
     out = lag_over_segments(
         df,
         value="transaction_amount",
         partition_by=["customer_id"],
-        order_by=list(CUSTOMER_ORDER),
+        order_by=[*CUSTOMER_ORDER, "transaction_amount"],
         segments=day_hour_segments("transaction_date", "transaction_time"),
         output="previous_amount",
     )

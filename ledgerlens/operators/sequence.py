@@ -6,8 +6,9 @@ third of the work. Here the ordered rows of each key are cut into segments
 (for example calendar day and hour) that are contiguous in the sort order.
 The window runs per (key, segment); a small table with one row per segment
 carries the last value of each segment to the first row of the next one.
-Only that table, whose size is bounded by the number of segments, is ordered
-per key.
+Only that table is ordered per key. It has at most one row per key and segment
+of the calendar; where most segments hold a single row, it is nearly as long as
+the input, though only a few columns wide.
 """
 
 from __future__ import annotations

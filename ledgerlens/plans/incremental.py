@@ -29,9 +29,10 @@ from ledgerlens.config import DEFAULT_CONFIG, PipelineConfig
 from ledgerlens.functions.timeutil import utc_date
 from ledgerlens.operators import reports
 from ledgerlens.operators.features import amount_threshold, enrich
+from ledgerlens.sources.readers import table_path
 from ledgerlens.sources.schema import ENRICHED_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from ledgerlens.streaming.store import SnapshotTable, path_exists
-from ledgerlens.workspace import new_run_dir
+from ledgerlens.workspace import resumable_run
 
 # Posting day given to rows without ``posted_at``: before every real day.
 FIRST_BATCH_DAY = dt.date(1, 1, 1)
@@ -163,9 +164,10 @@ def run_incremental(
 def _store(spark: SparkSession, tables_dir: str, name: str) -> tuple[IncrementalStore, DataFrame]:
     from ledgerlens.plans.core import raw_transactions
 
-    store = IncrementalStore(spark, new_run_dir(spark, name))
     raw = raw_transactions(spark, tables_dir)
-    run_incremental(spark, raw, store)
+    with resumable_run(spark, name, table_path(tables_dir, "bank_txns")) as folder:
+        store = IncrementalStore(spark, folder)
+        run_incremental(spark, raw, store)
     return store, raw
 
 

@@ -26,6 +26,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """An empty file at ``path``."""
+    p, fs = _fs(spark, path)
+    fs.create(p).close()
+
+
 def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Path, length and modification time of a table's files."""
     p, fs = _fs(spark, path)

@@ -7,10 +7,15 @@ share as well.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from ledgerlens.streaming.store import create_marker, input_files, path_exists
+
 _CONF_KEY = "spark.checkpoint.dir"
 
 
@@ -37,3 +42,24 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def stable_dir(spark: SparkSession, name: str) -> str:
     """A folder that persists across runs (stored tables, saved models)."""
     return f"{shared_root(spark)}/ledgerlens/{name}"
+
+
+def input_dir(spark: SparkSession, name: str, input_path: str) -> str:
+    """A persistent folder for results that belong to exactly the present files of an input."""
+    files = repr(input_files(spark, input_path)).encode()
+    return f"{stable_dir(spark, name)}/{hashlib.sha256(files).hexdigest()[:16]}"
+
+
+@contextmanager
+def resumable_run(spark: SparkSession, name: str, input_path: str) -> Iterator[str]:
+    """The folder of a job's run over an input: that of a stopped run if there is one, else a fresh one.
+
+    A run counts as stopped until the block ends without an error. Runs of one
+    job over one input must not overlap.
+    """
+    root = input_dir(spark, name, input_path)
+    number = 1
+    while path_exists(spark, f"{root}/run-{number}/_FINISHED"):
+        number += 1
+    yield f"{root}/run-{number}"
+    create_marker(spark, f"{root}/run-{number}/_FINISHED")

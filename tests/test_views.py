@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import analytics, customers
 from ledgerlens.sources.readers import read_table
+from ledgerlens.streaming.store import SnapshotTable
+from ledgerlens.workspace import resumable_run
 from tests.compare import assert_same, tied_customers
 from tests.conftest import data_dir, duck_for
 
@@ -110,3 +112,28 @@ def test_spend_anomalies_against_brute_force(spark):
             if (std > 0 and (months[m] - mean) / std > 3.0) or (std == 0 and months[m] > mean):
                 expected.add((c, m))
     assert set(got) == expected
+
+
+def test_stored_master_keeps_its_version_until_new_changes(spark, folder, tmp_path):
+    master, changes = (read_table(spark, folder, t) for t in ("customer_master", "kyc_updates"))
+    store = SnapshotTable(spark, str(tmp_path / "master"))
+    early = changes.filter("change_id % 2 = 0")
+    customers.merge_into_store(store, master, early)
+    customers.merge_into_store(store, master, early)
+    assert store.versions() == [1]
+    merged = customers.merge_into_store(store, master, changes)
+    customers.merge_into_store(store, master, changes)
+    assert store.versions() == [1, 2]
+    ids = [r[0] for r in merged.select("customer_id").collect()]
+    assert len(ids) == len(set(ids))
+
+
+def test_stopped_run_is_taken_up_again(spark, folder):
+    source = f"{folder}/branches.parquet"
+    with pytest.raises(RuntimeError), resumable_run(spark, "stopped-job", source) as first:
+        raise RuntimeError("stopped")
+    with resumable_run(spark, "stopped-job", source) as second:
+        pass
+    with resumable_run(spark, "stopped-job", source) as third:
+        pass
+    assert first == second != third
