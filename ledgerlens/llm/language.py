@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.staging import bounded_sample
 from ledgerlens.llm.textbytes import text_slices
 
 WINDOW = 512
@@ -144,13 +145,8 @@ def train(texts: list[str], languages: list[str], passes: int = 4, seed: int = 7
 
 def training_sample(docs: DataFrame, usable: Column, rows: int, max_chars: int) -> tuple[list[str], list[str]]:
     """At most ``rows`` texts of up to ``max_chars`` characters with their languages, chosen by a hash of their id."""
-    picked = (
-        docs.filter(usable & F.col("lang").isNotNull() & (F.length("text") <= max_chars))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .select("text", "lang")
-        .limit(rows)
-        .collect()
-    )
+    short = docs.filter(usable & F.col("lang").isNotNull() & (F.length("text") <= max_chars))
+    picked = bounded_sample(short, short.select("doc_id", "lang"), "lang", rows)
     return [r["text"] for r in picked], [r["lang"] for r in picked]
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.staging import bounded_sample
 from ledgerlens.llm.textbytes import SPACE, chain, hash_spans, lines, mix, text_slices, words
 
 BITS = 17
@@ -180,14 +181,8 @@ def train(texts: list[str], labels: list[int], steps: int = 60) -> QualityModel
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, max_chars: int) -> tuple[list[str], list[int]]:
     """At most ``rows`` labelled texts of up to ``max_chars`` characters, chosen by a hash of their id."""
     quality = labels.select("doc_id", F.col("quality").alias("__quality")).filter("__quality IN (0, 1)")
-    picked = (
-        docs.filter(F.length("text") <= max_chars)
-        .select("doc_id", "text")
-        .join(quality, on="doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(rows)
-        .collect()
-    )
+    short = docs.filter(F.length("text") <= max_chars)
+    picked = bounded_sample(short, short.select("doc_id").join(quality, on="doc_id"), "__quality", rows)
     return [r["text"] for r in picked], [r["__quality"] for r in picked]
 
 

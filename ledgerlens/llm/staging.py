@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlens.workspace import new_run_dir
@@ -25,3 +25,17 @@ def light(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
     Beyond that it is returned as it is, and a join with it shuffles both sides.
     """
     return F.broadcast(table) if table.count() <= rows else table
+
+
+def bounded_sample(docs: DataFrame, candidates: DataFrame, value: str, rows: int) -> list[Row]:
+    """``text`` and ``value`` of at most ``rows`` documents, in the order of a hash of their id.
+
+    ``candidates`` holds ``doc_id`` and ``value``. Ids are chosen before texts
+    are fetched, so only the sample's texts are shuffled or sent to the driver.
+    A repeated id counts once, with its smallest value and text.
+    """
+    at = F.xxhash64("doc_id")
+    chosen = candidates.groupBy("doc_id").agg(F.min(value).alias(value)).orderBy(at, "doc_id").limit(rows)
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), on="doc_id")
+    texts = found.groupBy("doc_id", value).agg(F.min("text").alias("text")).withColumn("at", at).collect()
+    return sorted(texts, key=lambda r: (r["at"], r["doc_id"]))
