@@ -24,13 +24,18 @@ def _has_nan(c: Column) -> Column:
     return F.max(F.isnan(c)).eqNullSafe(F.lit(True))
 
 
+def decimal_sum(c: Column | str) -> Column:
+    """Sum of the finite amounts as a decimal, for totals that are added up further."""
+    return F.sum(_finite(F.col(c) if isinstance(c, str) else c).cast(SUM_DECIMAL))
+
+
 def amount_sum(c: Column | str, scale: int | None = None) -> Column:
     """Sum of non-NULL amounts; NaN if any is NaN; NULL if there are none.
 
     With ``scale`` the exact sum is rounded half away from zero first.
     """
     c = F.col(c) if isinstance(c, str) else c
-    total = F.sum(_finite(c).cast(SUM_DECIMAL))
+    total = decimal_sum(c)
     exact = (total if scale is None else F.round(total, scale)).cast("double")
     return F.when(_has_nan(c), F.lit(_NAN)).otherwise(exact)
 
