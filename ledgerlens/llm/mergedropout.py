@@ -40,15 +40,41 @@ class Dropout:
     streams: int = 2
 
 
-class Pieces:
-    """The vocabulary of a SentencePiece BPE model, as arrays."""
+def _open_model(path: str):
+    """A SentencePiece model and the ids of its ordinary pieces."""
+    import sentencepiece
+
+    sp = sentencepiece.SentencePieceProcessor(model_file=path)
+    special = (sp.is_control, sp.is_unknown, sp.is_byte, sp.is_unused)
+    return sp, [i for i in range(sp.get_piece_size()) if not any(test(i) for test in special)]
+
+
+class Decoder:
+    """The bytes of every piece, which is all that decoding needs."""
 
     def __init__(self, path: str):
-        import sentencepiece
+        sp, normal = _open_model(path)
+        raw = [b""] * sp.get_piece_size()
+        for i in normal:
+            raw[i] = sp.id_to_piece(i).replace(_SPACE, " ").encode()
+        for b in range(256):
+            raw[sp.piece_to_id(f"<0x{b:02X}>")] = bytes([b])
+        self.size = np.fromiter(map(len, raw), dtype=np.int64, count=len(raw))
+        self.start = np.cumsum(self.size) - self.size
+        self.raw = np.frombuffer(b"".join(raw), dtype=np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The UTF-8 text of a document's ids."""
+        ids = np.asarray(ids, dtype=np.int64)
+        return self.raw[ranges(self.start[ids], self.size[ids])][1:].tobytes()
+
 
-        sp = sentencepiece.SentencePieceProcessor(model_file=path)
+class Pieces:
+    """The vocabulary of a SentencePiece BPE model and its merges, as arrays."""
+
+    def __init__(self, path: str):
+        sp, normal = _open_model(path)
         n = sp.get_piece_size()
-        normal = [i for i in range(n) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
         self.id_of = {sp.id_to_piece(i): i for i in normal}
         self.byte_id = np.array([sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         # Characters that occur only inside longer pieces get numbers past the vocabulary.
@@ -78,14 +104,6 @@ class Pieces:
             while self.pair_key[slot]:
                 slot = (slot + 1) % len(self.pair_key)
             self.pair_key[slot], self.pair_id[slot] = key, i
-        raw = [b""] * n
-        for piece, i in self.id_of.items():
-            raw[i] = piece.replace(_SPACE, " ").encode()
-        for b, i in enumerate(self.byte_id):
-            raw[i] = bytes([b])
-        self.size = np.fromiter(map(len, raw), dtype=np.int64, count=n)
-        self.start = np.cumsum(self.size) - self.size
-        self.raw = np.frombuffer(b"".join(raw), dtype=np.uint8)
 
     def _slot(self, key: np.ndarray) -> np.ndarray:
         return (mix(key) >> np.uint64(64 - self.pair_bits)).astype(np.int64)
@@ -187,8 +205,8 @@ def merge_long(pieces: Pieces, symbols: list[int], key: int, rate: float) -> lis
     return [p for p, g in zip(piece, gone) if not g]
 
 
-class Codec:
-    """Encodes and decodes texts with one model and one dropout setting."""
+class Encoder:
+    """Encodes texts with one model and one dropout setting."""
 
     def __init__(self, path: str, dropout: Dropout):
         self.pieces, self.dropout = Pieces(path), dropout
@@ -253,7 +271,7 @@ class Codec:
         seed = mix(np.array([self.dropout.seed], dtype=np.uint64))
         variant = mix(names.astype(np.int64).view(np.uint64) ^ seed) % np.uint64(self.dropout.streams)
         salt = mix(variant * np.uint64(0x9E3779B97F4A7C15) + seed)
-        for lo, hi, data, starts in text_slices(texts, prefix=b" "):
+        for lo, hi, data, starts in text_slices(texts, prefix=b" ", size=1 << 20):
             body = data[: starts[-1]]
             space = body == 32
             first = np.zeros(len(body), dtype=bool)
@@ -279,16 +297,15 @@ class Codec:
             for row in range(lo, hi):
                 yield row, ids[total[row - lo] : total[row - lo + 1]]
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The UTF-8 text of a document's ids."""
-        ids = np.asarray(ids, dtype=np.int64)
-        out = self.pieces.raw[ranges(self.pieces.start[ids], self.pieces.size[ids])]
-        return out[1:].tobytes()
+
+@cache
+def _encoder(path: str, dropout: Dropout) -> Encoder:
+    return Encoder(path, dropout)
 
 
 @cache
-def _codec(path: str, dropout: Dropout) -> Codec:
-    return Codec(path, dropout)
+def _decoder(path: str) -> Decoder:
+    return Decoder(path)
 
 
 def _names(column: pa.Array) -> np.ndarray:
@@ -304,11 +321,11 @@ def encode_documents(docs: DataFrame, dropout: Dropout = Dropout(), model: str |
     path = model or tokenizer_file("piece_bpe_32k.model")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(path, dropout)
+        encoder = _encoder(path, dropout)
         for batch in batches:
             held, ids_of = 0, []
             first = 0
-            for row, ids in codec.encode(batch.column(1), _names(batch.column(0))):
+            for row, ids in encoder.encode(batch.column(1), _names(batch.column(0))):
                 ids_of.append(ids.astype("<u2").tobytes())
                 held += len(ids_of[-1])
                 if held > 8 << 20 or row + 1 == batch.num_rows:
@@ -324,11 +341,11 @@ def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
     path = model or tokenizer_file("piece_bpe_32k.model")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(path, Dropout(rate=0.0))
+        decoder = _decoder(path)
         for batch in batches:
             for lo in range(0, batch.num_rows, 512):
                 part = batch.slice(lo, 512)
-                texts = [codec.decode(np.frombuffer(i, "<u2")) for i in part.column(1).to_pylist()]
+                texts = [decoder.decode(np.frombuffer(i, "<u2")) for i in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(texts, pa.binary()).cast(pa.string())],
                     names=["doc_id", "ids", "text"],

@@ -22,6 +22,9 @@ from ledgerlens.llm.textbytes import hash_spans, mix, ranges, text_slices
 # Split pattern of the byte-level vocabulary.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Spans are Python objects while a tokenizer works on them, so only some are taken at a time.
+_SPANS_AT_ONCE = 1 << 15
+
 Encode = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 
@@ -93,8 +96,9 @@ class SpanTable:
             while len(new) > 1 << (self.bits - 1):
                 self.bits += 1
                 self._clear()
-            counts, ids = self.encode(span(missing[first]))
-            self._add(new, counts, ids)
+            for at in range(0, len(new), _SPANS_AT_ONCE):
+                part = slice(at, at + _SPANS_AT_ONCE)
+                self._add(new[part], *self.encode(span(missing[first[part]])))
             found[missing] = self._find(keys[missing])
         counts = self.count[found].astype(np.int64)
         return counts, self.pool[ranges(self.start[found], counts)]

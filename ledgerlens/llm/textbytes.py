@@ -31,8 +31,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _S)
 
 
-def text_slices(texts: pa.Array, prefix: bytes = b"") -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Consecutive rows of ``texts`` as (first row, end row, bytes, text starts).
+def text_slices(
+    texts: pa.Array, prefix: bytes = b"", size: int = SLICE_BYTES
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Consecutive rows of ``texts``, about ``size`` bytes at a time, as (first row, end row, bytes, text starts).
 
     Each text is preceded by ``prefix`` and followed by one newline, which its
     start offsets leave out of account: text ``i`` is
@@ -45,7 +47,7 @@ def text_slices(texts: pa.Array, prefix: bytes = b"") -> Iterator[tuple[int, int
     lo = 0
     while lo < len(texts):
         base = ends[lo - 1] if lo else 0
-        hi = max(lo + 1, int(np.searchsorted(ends, base + SLICE_BYTES, side="right")))
+        hi = max(lo + 1, int(np.searchsorted(ends, base + size, side="right")))
         joined = (b"\n" + prefix).join(texts.slice(lo, hi - lo).to_pylist())
         data = np.frombuffer(prefix + joined + b"\n" + bytes(_PAD), dtype=np.uint8)
         yield lo, hi, data, np.concatenate([[0], ends[lo:hi] - base])

@@ -131,8 +131,8 @@ def test_without_dropout_segments_as_sentencepiece():
 
     path = spanids.tokenizer_file("piece_bpe_32k.model")
     texts = [t for t in _random_texts(3000) if t and "▁" not in t]
-    codec = mergedropout.Codec(path, mergedropout.Dropout(rate=0.0))
-    got = [ids.tolist() for _, ids in codec.encode(pa.array(texts), np.arange(len(texts)))]
+    encoder = mergedropout.Encoder(path, mergedropout.Dropout(rate=0.0))
+    got = [ids.tolist() for _, ids in encoder.encode(pa.array(texts), np.arange(len(texts)))]
     assert got == sentencepiece.SentencePieceProcessor(model_file=path).encode(texts, num_threads=1)
 
 
@@ -148,10 +148,10 @@ def test_dropout_varies_by_seed_and_restores_texts(odd_docs, odd_texts, no_docs)
 
 
 def test_matrix_and_heap_agendas_agree():
-    codec = mergedropout.Codec(spanids.tokenizer_file("piece_bpe_32k.model"), mergedropout.Dropout())
+    encoder = mergedropout.Encoder(spanids.tokenizer_file("piece_bpe_32k.model"), mergedropout.Dropout())
     for word in (" international", " understanding.", " aaaaaaaaaa", "themselves"):
-        symbols = codec.symbol[np.frombuffer(word.encode("utf-32-le"), "<u4")]
+        symbols = encoder.symbol[np.frombuffer(word.encode("utf-32-le"), "<u4")]
         for key in range(40):
             rows, sizes = np.append(symbols, 0)[None].astype(np.int32), np.array([len(symbols)])
-            rows = mergedropout.merge_rows(codec.pieces, rows, sizes, np.array([key], dtype=np.uint64), 0.3)
-            assert rows[0, : sizes[0]].tolist() == mergedropout.merge_long(codec.pieces, symbols.tolist(), key, 0.3)
+            rows = mergedropout.merge_rows(encoder.pieces, rows, sizes, np.array([key], dtype=np.uint64), 0.3)
+            assert rows[0, : sizes[0]].tolist() == mergedropout.merge_long(encoder.pieces, symbols.tolist(), key, 0.3)
