@@ -157,7 +157,7 @@ WITH base AS (
     lag(transaction_amount) OVER (
       PARTITION BY customer_id
       ORDER BY transaction_date NULLS FIRST, transaction_time NULLS FIRST,
-               transaction_id NULLS FIRST, posted_at NULLS FIRST) AS previous_amount
+               transaction_id NULLS FIRST, posted_at NULLS FIRST, transaction_amount NULLS FIRST) AS previous_amount
   FROM base
 ), enriched AS (
   SELECT *,
