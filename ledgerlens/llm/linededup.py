@@ -1,7 +1,7 @@
 """Removal of lines that a site repeats on many of its pages.
 
 A line is boilerplate on a host when more than a given share of the host's
-pages contain it. The shares of one host sum up to its mean number of distinct
+distinct pages contain it. The shares of one host sum up to its mean number of distinct
 lines per page, so a host has at most (that mean / ratio) boilerplate lines,
 however many pages it has.
 """
@@ -24,12 +24,16 @@ def boilerplate_lines(
     """(host, lines): hashes of the lines on more than ``ratio`` of the host's pages, and on ``min_pages`` at least.
 
     Lines are compared without spaces at their ends; blank ones do not count.
-    A line counts once a page. Pages without a host belong to no site.
+    A line counts once a page, and copies of a text count as one page, so that
+    a text does not become boilerplate by being copied. Pages without a host
+    belong to no site.
     """
     pages = docs.select(F.col(host_column).alias("host"), F.col(text_column).alias("text")).filter("host IS NOT NULL")
-    totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    page = (F.col("host"), F.xxhash64("text").alias("page"))
+    totals = pages.select(*page).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     filled = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    lines = pages.select("host", F.explode(F.array_distinct(F.transform(filled, _line_hash))).alias("line"))
+    hashes = pages.select(*page, F.array_distinct(F.transform(filled, _line_hash)).alias("lines"))
+    lines = hashes.dropDuplicates(["host", "page"]).select("host", F.explode("lines").alias("line"))
     counts = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages)
     return (
         counts.join(totals, on="host")

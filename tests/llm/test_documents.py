@@ -144,7 +144,7 @@ def test_language_of_odd_rows(odd_docs, odd_texts, no_docs):
 
 def _plain_line_dedup(rows, ratio: float, least: int) -> dict[int, str | None]:
     pages, counts = Counter(), defaultdict(Counter)
-    for _, text, host in rows:
+    for text, host in {(text, host) for _, text, host in rows}:
         pages[host] += 1
         counts[host].update({x.strip(" ") for x in (text or "").split("\n")} - {""})
     out = {}
@@ -173,6 +173,14 @@ def test_line_dedup_equals_plain_version(spark):
             assert r["dropped_lines"] == before.count("\n") - r["text"].count("\n")
 
 
+def test_copies_of_a_page_keep_their_lines(spark):
+    rows = [(i, f"menu\nfirst {i}\nsecond {i}", "a") for i in range(180)]
+    rows += [(i, "menu\ncopied page\n\nwith lines of its own", "a") for i in range(180, 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in linededup.drop_boilerplate(docs).collect()}
+    assert got == {i: text.removeprefix("menu\n") for i, text, _ in rows}
+
+
 def test_line_dedup_of_odd_rows(odd_docs, odd_texts, no_docs):
     got = linededup.drop_boilerplate(odd_docs)
     assert got.columns == [*odd_docs.columns, "dropped_lines"]
