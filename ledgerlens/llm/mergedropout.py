@@ -1,14 +1,17 @@
 """SentencePiece segmentation with seeded merge dropout, and its inverse.
 
 Byte-pair merging keeps an agenda of adjacent pieces that could merge, best
-score first. With dropout, a keyed hash decides for each candidate whether it
-is skipped, so every seed gives another segmentation of the same text, and the
-same seed gives the same one on any cluster. Decoding restores the text
-exactly, whatever was skipped.
+score first. With dropout, some candidates are skipped when they come up. A
+hash keyed by seed, document and place in the text decides which, so every
+occurrence of a word is segmented on its own, every seed gives another
+segmentation, and the same seed gives the same one on any cluster. Decoding
+restores the text exactly, whatever was skipped.
 
 Merges never cross a space that follows another character, so texts are cut
-there and each distinct chunk is segmented once per worker: short chunks
-together as rows of a matrix, long ones with a heap.
+there. The candidates of a chunk come up in a fixed order, so its segmentation
+follows from which of them are skipped, counted in that order. A worker keeps
+the segmentation of each chunk and list of skips that it has met, and makes new
+ones together: short chunks as rows of a matrix, long ones with a heap.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +37,10 @@ ENCODED = "doc_id long, ids binary"
 
 @dataclass(frozen=True)
 class Dropout:
-    """``rate``: share of merge candidates skipped. ``streams``: each document follows one of so many variants."""
+    """``rate``: share of merge candidates skipped."""
 
     rate: float = 0.1
     seed: int = 1
-    streams: int = 2
 
 
 def _open_model(path: str):
@@ -124,24 +127,35 @@ class Pieces:
         return out
 
 
-def _skipped(keys, start, middle, end, rate: float) -> np.ndarray:
-    """The keyed decision on the candidate that joins [start, middle) and [middle, end) of a chunk."""
-    place = (start.astype(np.uint64) << np.uint64(42)) ^ (middle.astype(np.uint64) << np.uint64(21)) ^ end.astype(np.uint64)
-    return (mix(keys ^ mix(place + np.uint64(1))) >> np.uint64(11)) < np.uint64(int(rate * (1 << 53)))
+def skip_gaps(keys: np.ndarray, nth: np.ndarray | int, rate: float) -> np.ndarray:
+    """How many candidates pass before the ``nth`` skip of each key, counted from the skip before it."""
+    if not rate:
+        return np.full(len(keys), _NONE, dtype=np.int64)
+    drawn = mix(keys + mix(np.atleast_1d(nth).astype(np.uint64) + np.uint64(1))) >> np.uint64(11)
+    gaps = np.log((drawn.astype(np.float64) + 0.5) / (1 << 53)) / np.log1p(-rate)
+    return np.minimum(gaps, _NONE).astype(np.int64)
 
 
-def merge_rows(pieces: Pieces, rows: np.ndarray, sizes: np.ndarray, keys: np.ndarray, rate: float) -> np.ndarray:
-    """Merge the symbols of many short chunks, one merge a chunk and round; returns the rows, sizes changed in place."""
+def merge_rows(
+    pieces: Pieces, rows: np.ndarray, sizes: np.ndarray, skips: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the symbols of many short chunks, one merge a chunk and round; sizes are changed in place.
+
+    ``skips`` has the numbers of the skipped candidates of each chunk. Returns
+    the rows and how many candidates came up in each.
+    """
     n, width = rows.shape
-    begin = np.tile(np.arange(width + 1, dtype=np.int32), (n, 1))
+    seen = np.zeros(n, dtype=np.int64)
     joined = np.full((n, width), -1, dtype=np.int32)
 
     def look(row: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The merges of pairs given in order of row and place."""
         found = pieces.merged(rows[row, at], rows[row, at + 1])
-        if rate:
-            ok = np.flatnonzero(found >= 0)
-            r, a = row[ok], at[ok]
-            found[ok[_skipped(keys[r], begin[r, a], begin[r, a + 1], begin[r, a + 2], rate)]] = -1
+        ok = np.flatnonzero(found >= 0)
+        r = row[ok]
+        number = seen[r] + np.arange(len(r)) - np.searchsorted(r, r)
+        seen[:] += np.bincount(r, minlength=n)
+        found[ok[(skips[r] == number[:, None]).any(axis=1)]] = -1
         return found
 
     row, at = np.nonzero(np.arange(width - 1) < sizes[:, None] - 1)
@@ -155,15 +169,13 @@ def merge_rows(pieces: Pieces, rows: np.ndarray, sizes: np.ndarray, keys: np.nda
         going = part[np.arange(len(live)), best] < _NONE
         live, best = live[going], best[going]
         if not len(live):
-            return rows
+            return rows, seen
         rows[live, best] = joined[live, best]
         # Close the gap that the right-hand piece leaves.
         take = np.minimum(place + (place > best[:, None]), width - 1)
         rows[live] = np.take_along_axis(rows[live], take, axis=1)
         joined[live] = np.take_along_axis(joined[live], take, axis=1)
         rank[live] = np.take_along_axis(rank[live], take, axis=1)
-        edge = np.arange(width + 1)
-        begin[live] = np.take_along_axis(begin[live], np.minimum(edge + (edge > best[:, None]), width), axis=1)
         sizes[live] -= 1
         joined[live, sizes[live] - 1] = -1
         rank[live, sizes[live] - 1] = _NONE
@@ -173,19 +185,19 @@ def merge_rows(pieces: Pieces, rows: np.ndarray, sizes: np.ndarray, keys: np.nda
             rank[r, a] = np.where(found >= 0, pieces.rank[found], _NONE)
 
 
-def merge_long(pieces: Pieces, symbols: list[int], key: int, rate: float) -> list[int]:
-    """Merge one chunk of any length with a heap as its agenda."""
+def merge_long(pieces: Pieces, symbols: list[int], skips: set[int]) -> list[int]:
+    """Merge one chunk of any length with a heap as its agenda; ``skips`` has the numbers of the skipped candidates."""
     n = len(symbols)
     piece, after, before = list(symbols), list(range(1, n + 1)), list(range(-1, n - 1))
     end = list(range(1, n + 1))
     agenda: list[tuple] = []
-    keys = np.array([key], dtype=np.uint64)
+    number = count()
 
     def offer(a: int) -> None:
         b = after[a]
         if b >= n or (found := pieces.pairs.get((piece[a], piece[b]))) is None:
             return
-        if rate and _skipped(keys, *(np.array([x]) for x in (a, b, end[b])), rate)[0]:
+        if next(number) in skips:
             return
         heapq.heappush(agenda, (int(pieces.rank[found]), a, b, end[b], found))
 
@@ -218,9 +230,14 @@ class Encoder:
         self.symbol[ord(" ")] = self.pieces.symbols.get(_SPACE, ord(" ") + (1 << 24))
         self.table = SpanTable(self._segment, bits=21)
 
-    def _segment(self, chunks: list[tuple[bytes, int]]) -> tuple[np.ndarray, np.ndarray]:
-        texts = [c.decode() for c, _ in chunks]
-        keys = np.array([k for _, k in chunks], dtype=np.uint64)
+    def _segment(self, chunks: list[tuple[bytes, int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """For each chunk, key and its first skips: how many candidates came up, and then the ids.
+
+        Chunks too long for a matrix take all skips that their key gives.
+        """
+        texts = [c.decode() for c, _, _ in chunks]
+        skips = np.array([s for _, _, s in chunks], dtype=np.int64).reshape(len(chunks), -1)
+        seen = np.zeros(len(chunks), dtype=np.int64)
         sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
         symbols = self.symbol[np.frombuffer("".join(texts).encode("utf-32-le"), dtype="<u4")]
         first = np.cumsum(sizes) - sizes
@@ -235,18 +252,24 @@ class Encoder:
                 filled = np.arange(high + 1) < sizes[group, None]
                 rows[filled] = symbols[ranges(first[group], sizes[group])]
                 left = sizes[group].copy()
-                rows = merge_rows(self.pieces, rows, left, keys[group], self.dropout.rate)
+                rows, seen[group] = merge_rows(self.pieces, rows, left, skips[group])
                 counts[group] = left
                 flat.append(rows[np.arange(high + 1) < left[:, None]])
                 owner.append(np.repeat(group, left))
         for i in np.flatnonzero(sizes > _SHORT):
-            merged = merge_long(self.pieces, symbols[first[i] : first[i] + sizes[i]].tolist(), int(keys[i]), self.dropout.rate)
+            # Each of the merges, fewer than the symbols, brings up two candidates at most.
+            draws = np.arange(3 * sizes[i] if self.dropout.rate else 0)
+            gaps = skip_gaps(np.full(len(draws), chunks[i][1], dtype=np.uint64), draws, self.dropout.rate)
+            places = np.cumsum(gaps + 1) - 1
+            skipped = set(places[places < len(draws)].tolist())
+            merged = merge_long(self.pieces, symbols[first[i] : first[i] + sizes[i]].tolist(), skipped)
             counts[i] = len(merged)
             flat.append(np.array(merged, dtype=np.int32))
             owner.append(np.full(len(merged), i))
         flat, owner = np.concatenate(flat), np.concatenate(owner)
         flat = flat[np.argsort(owner, kind="stable")]
-        return self._with_bytes(flat, counts)
+        counts, ids = self._with_bytes(flat, counts)
+        return counts + 1, np.insert(ids, np.cumsum(counts) - counts, seen.astype(np.uint16))
 
     def _with_bytes(self, flat: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Write characters without a piece of their own as the ids of their bytes."""
@@ -266,11 +289,48 @@ class Encoder:
         bounds = np.concatenate([[0], np.cumsum(counts)])
         return np.diff(total[bounds]), out.astype(np.uint16)
 
+    def _chunk_ids(
+        self, data: np.ndarray, begin: np.ndarray, end: np.ndarray, own: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Counts per chunk and all ids in order; ``own`` is the key of each occurrence.
+
+        Chunks are looked up without skips first. Those where the next skip
+        comes before the last candidate are looked up again with that skip.
+        """
+        raw = data.tobytes()
+        keys = hash_spans(data, begin, end)
+        if self.dropout.rate:
+            # Long chunks hardly ever take the same skips twice.
+            keys = np.where(end - begin > _SHORT, keys ^ own, keys)
+        counts = np.zeros(len(begin), dtype=np.int64)
+        left, skips = np.arange(len(begin)), np.empty((len(begin), 0), dtype=np.int64)
+        after = np.zeros(len(begin), dtype=np.int64)
+        done = []
+        while len(left):
+
+            def chunk(at, left=left, skips=skips):
+                i = left[at]
+                return [(raw[a:b], k, s) for a, b, k, s in zip(begin[i].tolist(), end[i].tolist(), own[i].tolist(), skips[at])]
+
+            size, ids = self.table.ids(keys, chunk)
+            head = np.cumsum(size) - size
+            skip = after + skip_gaps(own[left], skips.shape[1], self.dropout.rate)
+            more = skip < ids[head]
+            whole = ~more
+            counts[left[whole]] = size[whole] - 1
+            done.append((left[whole], ids[ranges(head[whole] + 1, size[whole] - 1)]))
+            left, after, keys = left[more], skip[more] + 1, mix(keys[more] + skip[more].astype(np.uint64) + np.uint64(1))
+            skips = np.column_stack([skips[more], skip[more]])
+        start = np.cumsum(counts) - counts
+        out = np.empty(int(counts.sum()), dtype=np.uint16)
+        for i, ids in done:
+            out[ranges(start[i], counts[i])] = ids
+        return counts, out
+
     def encode(self, texts: pa.Array, names: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """(row, ids) of every text; ``names`` (integers) choose the variant that each text follows."""
+        """(row, ids) of every text; the skips of a text depend on its name, an integer."""
         seed = mix(np.array([self.dropout.seed], dtype=np.uint64))
-        variant = mix(names.astype(np.int64).view(np.uint64) ^ seed) % np.uint64(self.dropout.streams)
-        salt = mix(variant * np.uint64(0x9E3779B97F4A7C15) + seed)
+        salt = mix(mix(names.astype(np.int64).view(np.uint64)) + seed)
         for lo, hi, data, starts in text_slices(texts, prefix=b" ", size=1 << 20):
             body = data[: starts[-1]]
             space = body == 32
@@ -286,13 +346,9 @@ class Encoder:
             inner[np.searchsorted(begin, starts[1:] - 1)] = False
             begin, end = begin[inner], end[inner]
             bounds = np.searchsorted(begin, starts)
-            keys = hash_spans(data, begin, end) ^ np.repeat(salt[lo:hi], np.diff(bounds))
-            raw = data.tobytes()
-
-            def chunk(at, begin=begin, end=end, keys=keys, raw=raw):
-                return [(raw[i:j], k) for i, j, k in zip(begin[at].tolist(), end[at].tolist(), keys[at].tolist())]
-
-            counts, ids = self.table.ids(keys, chunk)
+            place = np.arange(len(begin)) - np.repeat(bounds[:-1], np.diff(bounds))
+            own = mix(np.repeat(salt[lo:hi], np.diff(bounds)) + place.astype(np.uint64))
+            counts, ids = self._chunk_ids(data, begin, end, own)
             total = np.concatenate([[0], np.cumsum(counts)])[bounds]
             for row in range(lo, hi):
                 yield row, ids[total[row - lo] : total[row - lo + 1]]

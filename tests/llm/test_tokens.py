@@ -152,6 +152,23 @@ def test_matrix_and_heap_agendas_agree():
     for word in (" international", " understanding.", " aaaaaaaaaa", "themselves"):
         symbols = encoder.symbol[np.frombuffer(word.encode("utf-32-le"), "<u4")]
         for key in range(40):
+            skips = np.flatnonzero(np.random.default_rng(key).random(3 * len(symbols)) < 0.3)
             rows, sizes = np.append(symbols, 0)[None].astype(np.int32), np.array([len(symbols)])
-            rows = mergedropout.merge_rows(encoder.pieces, rows, sizes, np.array([key], dtype=np.uint64), 0.3)
-            assert rows[0, : sizes[0]].tolist() == mergedropout.merge_long(encoder.pieces, symbols.tolist(), key, 0.3)
+            rows, _ = mergedropout.merge_rows(encoder.pieces, rows, sizes, skips[None])
+            assert rows[0, : sizes[0]].tolist() == mergedropout.merge_long(encoder.pieces, symbols.tolist(), set(skips.tolist()))
+
+
+def test_every_occurrence_of_a_word_has_its_own_dropout():
+    path = spanids.tokenizer_file("piece_bpe_32k.model")
+    encoder, sizes = mergedropout.Encoder(path, mergedropout.Dropout(rate=0.1)), mergedropout.Decoder(path).size
+    texts, seen = [" ".join(["international"] * 300)] * 20, []
+    for _, ids in encoder.encode(pa.array(texts), np.arange(20)):
+        ends = np.cumsum(sizes[ids]) % len(" international") == 0
+        seen.append([tuple(word.tolist()) for word in np.split(ids, np.flatnonzero(ends)[:-1] + 1)])
+    assert [len(words) for words in seen] == [300] * 20
+    assert len(set(seen[0])) > 10 and len(set(map(tuple, seen))) == 20
+
+
+def test_candidates_are_skipped_at_the_given_rate():
+    gaps = mergedropout.skip_gaps(np.arange(200_000, dtype=np.uint64), 0, 0.1)
+    assert [abs(np.mean(gaps == k) - 0.1 * 0.9**k) < 0.003 for k in range(20)] == [True] * 20
