@@ -55,7 +55,7 @@ def test_span_table_survives_being_emptied():
 
 
 def test_packing_is_complete_gapless_and_tight(odd_docs, odd_texts):
-    pieces = packing.pack_documents(odd_docs, window_tokens=20_000).collect()
+    pieces = packing.pack_documents(odd_docs).collect()
     tokenizer = _tokenizer("byte_bpe_50k.json")
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
@@ -95,6 +95,15 @@ def test_best_fit_is_near_the_lower_bound():
     assert where.max() + 1 <= 1.02 * max(lengths.sum() / 2048, (lengths > 1024).sum())
 
 
+def test_documents_of_all_partitions_are_packed_together(spark):
+    rows = [(i, " a" * (1099 if i < 40 else 899)) for i in range(80)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "doc_id long, text string")
+    pieces = packing.pack_documents(docs).collect()
+    assert sorted(p["length"] for p in pieces) == [900] * 40 + [1100] * 40
+    assert len({p["sequence_id"] for p in pieces}) == 40
+    assert len({(p["sequence_id"], p["offset"]) for p in pieces}) == 80
+
+
 def test_packing_without_documents(no_docs):
     assert packing.pack_documents(no_docs).count() == 0
 
