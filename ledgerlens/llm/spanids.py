@@ -2,7 +2,8 @@
 
 A text is cut into spans that a tokenizer treats independently: before white
 space that follows another character, and between an ASCII letter or digit and
-ASCII punctuation. Natural text repeats most of its spans, so a worker keeps
+ASCII punctuation. Special tokens written in a text are spans of their own,
+with their own ids. Natural text repeats most of its spans, so a worker keeps
 the ids of the spans it has met in a bounded table and hands only new ones to
 the tokenizer.
 """
@@ -10,8 +11,10 @@ the tokenizer.
 from __future__ import annotations
 
 import base64
+import json
 import os
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -33,10 +36,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class SpanTable:
-    """Ids by span hash: open addressing in numpy arrays, emptied when half full."""
+    """Ids by span hash: open addressing in numpy arrays, emptied when half full.
 
-    def __init__(self, encode: Encode, bits: int = 22):
+    ``special``: texts that the tokenizer takes for special tokens.
+    """
+
+    def __init__(self, encode: Encode, bits: int = 22, special: Iterable[str] = ()):
         self.encode, self.bits = encode, bits
+        # Where several begin at the same place, the longest counts.
+        longest_first = sorted((re.escape(t.encode()) for t in special), key=len, reverse=True)
+        self.special = re.compile(b"|".join(longest_first)) if longest_first else None
         self._clear()
 
     def _clear(self) -> None:
@@ -113,7 +122,11 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def _span_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+# Told apart from ordinary spans that differ from a special token only in case.
+_SPECIAL = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _span_starts(data: np.ndarray, starts: np.ndarray, special: list[tuple[int, int]]) -> np.ndarray:
     kind = _KIND[data[: starts[-1]]]
     before, here = kind[:-1], kind[1:]
     cut = (here == 1) & (before >= 2) | (here == 3) & (before == 2)
@@ -128,19 +141,24 @@ def _span_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     # The newline after each text is a span of its own, dropped later.
     first[starts[:-1]] = True
     first[starts[1:] - 1] = True
+    for begin, end in special:
+        first[begin:end] = False
+        first[[begin, end]] = True
     return np.flatnonzero(first)
 
 
 def encode_texts(table: SpanTable, texts: pa.Array, fold_case: bool) -> Iterator[tuple[int, np.ndarray]]:
     """(row, ids) of every text, in order. ``fold_case``: the tokenizer ignores ASCII case."""
     for lo, hi, data, starts in text_slices(texts):
-        begin = _span_starts(data, starts)
+        raw = data.tobytes()
+        special = [m.span() for m in table.special.finditer(raw)] if table.special else []
+        begin = _span_starts(data, starts, special)
         end = np.concatenate([begin[1:], starts[-1:]])
         ends_text = np.zeros(len(begin), dtype=bool)
         ends_text[np.searchsorted(begin, starts[1:] - 1)] = True
         begin_in, end_in = begin[~ends_text], end[~ends_text]
         keys = hash_spans(_LOWER[data] if fold_case else data, begin_in, end_in)
-        raw = data.tobytes()
+        keys[np.searchsorted(begin_in, [b for b, _ in special]).astype(np.int64)] ^= _SPECIAL
         counts, ids = table.ids(
             keys, lambda at, b=begin_in, e=end_in, r=raw: [r[i:j] for i, j in zip(b[at].tolist(), e[at].tolist())]
         )
@@ -157,15 +175,29 @@ def _ragged(parts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 @cache
 def byte_bpe(path: str) -> SpanTable:
-    """The byte-level vocabulary of a rank file; its special token's text is ordinary text."""
+    """The byte-level vocabulary of a rank file.
+
+    Rank files do not list special tokens; those of the ``tokenizers`` file of
+    the same name beside it count, if there is one.
+    """
     import tiktoken
 
+    special, full = {}, os.path.splitext(path)[0] + ".json"
+    if os.path.exists(full):
+        with open(full, encoding="utf-8") as f:
+            special = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+
     with open(path, "rb") as f:
         ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f)}
     encoding = tiktoken.Encoding(
-        os.path.basename(path), pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        os.path.basename(path), pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens=special
     )
-    return SpanTable(lambda spans: _ragged([encoding.encode_ordinary(s.decode()) for s in spans]))
+
+    def encode(spans: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [s.decode() for s in spans]
+        return _ragged([[special[t]] if t in special else encoding.encode_ordinary(t) for t in texts])
+
+    return SpanTable(encode, special=special)
 
 
 @cache
@@ -175,7 +207,7 @@ def word_bpe(path: str) -> SpanTable:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     closes = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     closes[[i for piece, i in tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
 
@@ -198,4 +230,4 @@ def word_bpe(path: str) -> SpanTable:
         out[from_plain], out[~from_plain] = ids, rest
         return counts, out
 
-    return SpanTable(encode)
+    return SpanTable(encode, special=special)

@@ -13,8 +13,8 @@ import pytest
 from ledgerlens.llm import mergedropout, packing, spanids, tokencodes
 from ledgerlens.workspace import new_run_dir
 
-_PARTS = ["a", "B", " ", "  ", "\n", "\t", "é", "É", " ", "　", ".", "'", "'s", "'LL", "9", "<|endoftext|>"]
-_PARTS += ["́", "ſ", "İ", "Σ", "中", "-", "The", "\r\n", "\x00", "🙂", "\x85", "\x1c", "²", "▁", "ing", "x" * 60]
+_PARTS = ["a", "B", " ", "  ", "\n", "\t", "é", "É", " ", "　", ".", "'", "'s", "'LL", "9", "<|endoftext|>", "<|EndOfText|>"]
+_PARTS += ["<|startoftext|>", "<|", "́", "ſ", "İ", "Σ", "中", "-", "The", "\r\n", "\x00", "🙂", "\x85", "\x1c", "²", "▁", "ing", "x" * 60]
 
 
 def _random_texts(n: int) -> list[str]:
@@ -25,9 +25,7 @@ def _random_texts(n: int) -> list[str]:
 def _tokenizer(name: str):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(spanids.tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(spanids.tokenizer_file(name))
 
 
 def _crc(ids) -> int:
@@ -47,6 +45,17 @@ def test_span_ids_equal_whole_text_ids(table, name, fold_case, odd_texts):
         assert got == [w.ids for w in want]
 
 
+def test_special_tokens_in_a_text_have_their_own_ids():
+    texts = pa.array(["see <|endoftext|> here", "<|endoftext|>", "<|ENDOFTEXT|>"])
+    for table, name, fold_case, end in (
+        (spanids.byte_bpe, "byte_bpe_50k.tiktoken", False, 50256),
+        (spanids.word_bpe, "word_bpe_49k.json", True, 49407),
+    ):
+        found = spanids.encode_texts(table(spanids.tokenizer_file(name)), texts, fold_case)
+        inside, alone, other = (ids.tolist() for _, ids in found)
+        assert inside.count(end) == 1 and alone == [end] and end not in other
+
+
 def test_span_table_survives_being_emptied():
     table = spanids.SpanTable(lambda spans: spanids._ragged([[len(s)] for s in spans]), bits=6)
     texts = _random_texts(400)
