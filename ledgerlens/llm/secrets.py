@@ -2,8 +2,8 @@
 
 Patterns give candidate spans. The hash of each candidate's value is counted
 over the whole corpus by distinct documents and distinct owners: a value that
-several owners publish is a widely copied example, one that a single owner
-uses looks live. Random-looking strings without a known form become findings
+several owners publish, or that stands in many different documents, is a widely
+copied example; one that a single owner uses in a few places looks live. Random-looking strings without a known form become findings
 only when they are owner-specific. Secret values themselves are never stored.
 """
 
@@ -90,13 +90,15 @@ def candidate_spans(docs: DataFrame, id_column: str, text_column: str, owner_col
 
 
 def owner_frequency(candidates: DataFrame) -> DataFrame:
-    """(value, repositories, owners): in how many documents, of how many owners, a value occurs.
+    """(value, repositories, owners): in how many different documents, of how many owners, a value occurs.
 
     Each level is a plain aggregate of the one below, so a value that a third
     of all documents share is already reduced before it is shuffled. Documents
-    without an owner count as one owner together.
+    without an owner count as one owner together. Copies of a text count as one
+    document of their owner, so a live secret is not taken for an example
+    because its page was copied.
     """
-    by_document = candidates.groupBy("value", "owner", "id").agg(F.first("text_hash").alias("__any"))
+    by_document = candidates.select("value", "owner", "text_hash").distinct()
     by_owner = by_document.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
     return by_owner.groupBy("value").agg(
         F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners")
@@ -109,17 +111,19 @@ def find_secrets(
     text_column: str = "text",
     owner_column: str = "source",
     example_owners: int = 3,
+    example_documents: int = 10,
 ) -> DataFrame:
     """Every row of ``docs`` with ``secrets``, its spans in order of start and kind.
 
     A span has ``start``, ``kind`` (its place in ``KINDS``), ``end``,
     ``value_start`` and ``live``: false if ``example_owners`` or more owners
-    use the same value. Spans of known kinds are always listed; opaque strings
+    use the same value, or ``example_documents`` or more different documents
+    hold it. Spans of known kinds are always listed; opaque strings
     only if live. Null and empty texts have an empty list. Repeated rows are
     each returned with their spans.
     """
     candidates = staged(candidate_spans(docs, id_column, text_column, owner_column), "secret-candidates")
-    live = F.col("owners") < example_owners
+    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_documents)
     spans = (
         candidates.join(owner_frequency(candidates), on="value")
         .filter(live | (F.col("kind") < len(BASE_KINDS)))

@@ -60,6 +60,16 @@ def test_copied_examples_stay_and_live_secrets_are_masked(spark):
     assert masked[10] is None and masked[11] == "clean"
 
 
+def test_examples_of_one_hot_source_are_not_live(spark):
+    # Credentials made up for the test.
+    example, opaque, own = "AKIA" + "EXAMPLE7" * 2, "aB3x" * 8, "AKIA" + "PRIVATE9" * 2
+    rows = [(i, f"page {i} shows {example} and {opaque}", "hot") for i in range(50)]
+    rows += [(i, f"copied page with {own}", "hot") for i in range(50, 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: [(s["kind"], s["live"]) for s in r["secrets"]] for r in secrets.find_secrets(docs).collect()}
+    assert found == {i: [(1, i >= 50)] for i in range(100)}
+
+
 def test_opaque_strings_count_only_for_one_owner(spark):
     # Credentials made up for the test.
     rows = [(i, "see " + "aB3x" * 8, f"owner{i}") for i in range(4)] + [(7, "see " + "zQ8w" * 8, "owner1")]
