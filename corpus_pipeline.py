@@ -38,10 +38,23 @@ def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents that share four fifths of their five-word shingles, the one with the smallest id."""
-    groups = jaccard.join_similar(docs, width=5, percent=80)
-    spare = staged(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "similar-documents")
-    return docs.join(light(spare), on="doc_id", how="left_anti").select(docs.columns)
+    """Of each group of documents that share four fifths of their five-word shingles, the one with the smallest id.
+
+    Rows are told apart by id and text together, and of repeated rows one stays.
+    """
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = jaccard.join_similar(keyed, width=5, percent=80, id_column="__row")
+    rows = groups.groupBy(F.col("doc_id").alias("__row")).agg(
+        F.min("component_id").alias("component"), F.count(F.lit(1)).alias("n")
+    )
+    rows = staged(rows.join(keyed.select("__row", "doc_id").distinct(), on="__row"), "similar-documents")
+    first = rows.groupBy("component").agg(F.min(F.struct("doc_id", "__row")).alias("first"))
+    first = first.select(F.col("first.__row").alias("__row"), F.lit(True).alias("stays"))
+    marked = rows.join(first, on="__row", how="left").filter("stays IS NULL OR n > 1").select("__row", "stays")
+    marked = staged(marked, "spare-documents")
+    single = keyed.join(light(marked.select("__row")), on="__row", how="left_anti")
+    repeated = keyed.join(light(marked.filter("stays").select("__row")), on="__row", how="left_semi")
+    return single.unionByName(repeated.dropDuplicates(["__row"])).select(docs.columns)
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

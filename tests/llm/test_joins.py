@@ -215,3 +215,11 @@ def test_pipeline_stages_take_odd_rows(spark, request, small_dir, kind):
         result = stage(spark, docs, small_dir)
         assert name == "best-fit packing" or result.columns == docs.columns
         result.write.format("noop").mode("overwrite").save()
+
+
+def test_similar_documents_are_removed_by_id_and_text(spark, mid_dir):
+    copied, own = prose(21, 200), prose(22, 200)
+    rows = [(1, copied), (2, copied), (2, own), (3, own), (4, prose(23, 200)), (4, prose(23, 200)), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, mid_dir).collect()
+    assert sorted(kept, key=lambda r: r["doc_id"]) == [(1, copied), (2, own), (4, prose(23, 200)), (5, None), (6, "")]
