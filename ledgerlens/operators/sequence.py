@@ -13,7 +13,7 @@ the input, though only a few columns wide.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,6 +104,50 @@ def lag_over_segments(
     return out.drop(*key_cols, *seg_names, "__prev_in", "__first_in", "__prev_seg")
 
 
+def latest_before(
+    df: DataFrame,
+    values: Mapping[str, Column],
+    *,
+    partition_by: Sequence[str],
+    order_by: Sequence[str],
+    segments: Sequence[tuple[str, Column]],
+) -> DataFrame:
+    """Add, per entry of ``values``, its latest non-NULL value among the earlier rows of the partition.
+
+    Same ordering and segment rules as :func:`lag_over_segments`; ``order_by``
+    must not leave ties. A value may be a struct, to carry several columns or
+    a NULL amount.
+    """
+    names = {n: i for i, n in enumerate(values)}
+    seg_names = [n for n, _ in segments]
+    staged = df.withColumns({n: e for n, e in segments}).withColumns({f"__v{i}": values[n] for n, i in names.items()})
+    staged, nulls, vals = _key_parts(staged, [*partition_by, *seg_names], "__s")
+    key_cols = [c for pair in zip(nulls, vals) for c in pair]
+
+    earlier = (Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*key_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).rowsBetween(*earlier)
+    rows = staged.withColumns({f"__in{i}": F.last(f"__v{i}", ignorenulls=True).over(inside) for i in names.values()})
+
+    place = [F.col(c).alias(f"o{n}") for n, c in enumerate(order_by)]
+    latest = staged.groupBy(*key_cols).agg(
+        *[
+            F.max(F.when(F.col(f"__v{i}").isNotNull(), F.struct(*place, F.col(f"__v{i}").alias("v"))))["v"].alias(f"__last{i}")
+            for i in names.values()
+        ]
+    )
+    k = len(partition_by)
+    owner = [c for pair in zip(nulls[:k], vals[:k]) for c in pair]
+    across = Window.partitionBy(*owner).orderBy(*_asc_nulls_first(nulls[k:], vals[k:])).rowsBetween(*earlier)
+    carried = latest.select(
+        *key_cols, *[F.last(f"__last{i}", ignorenulls=True).over(across).alias(f"__carry{i}") for i in names.values()]
+    )
+    out = rows.join(carried, on=key_cols, how="left").withColumns(
+        {n: F.coalesce(f"__in{i}", f"__carry{i}") for n, i in names.items()}
+    )
+    spare = [f"__{part}{i}" for part in ("v", "in", "carry") for i in names.values()]
+    return out.drop(*key_cols, *seg_names, *spare)
+
+
 def number_over_segments(
     df: DataFrame,
     *,

@@ -1,6 +1,6 @@
-"""Snapshot tables updated once per micro-batch.
+"""Stored tables that batches keep up to date.
 
-A table is a folder of ``version=N`` snapshots, one per micro-batch that
+A snapshot table is a folder of ``version=N`` snapshots, one per micro-batch that
 changed it. Spark's file committer writes ``_SUCCESS`` only after every task
 of a write has committed, so readers take the highest complete version and a
 stopped write is simply ignored. Re-running micro-batch ``N`` rebuilds
@@ -9,9 +9,9 @@ stopped write is simply ignored. Re-running micro-batch ``N`` rebuilds
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -32,6 +32,21 @@ def create_marker(spark: SparkSession, path: str) -> None:
     fs.create(p).close()
 
 
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    p, fs = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    p, fs = _fs(spark, path)
+    found = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(found, "UTF-8")
+    found.close()
+    return text
+
+
 def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Path, length and modification time of a table's files."""
     p, fs = _fs(spark, path)
@@ -70,46 +85,90 @@ class SnapshotTable:
         df.write.mode("overwrite").parquet(f"{self.path}/version={version}")
 
 
-def _combine(how: str, a: Column, b: Column) -> Column:
-    if how == "sum":
-        return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-    if how == "max":
-        return F.greatest(a, b)
-    if how == "min":
-        return F.least(a, b)
-    raise ValueError(how)
+def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace exactly the partitions that ``df`` has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
 
+_COMBINE = {"sum": F.sum, "max": F.max, "min": F.min, "bits": F.bitmap_or_agg}
 
-def merge_additive(
-    table: SnapshotTable, delta: DataFrame, keys: Sequence[str], measures: Mapping[str, str], version: int
-) -> None:
-    """Upsert ``delta`` into ``table``: keys present add up (or take max/min), new keys insert.
 
-    The merge is a full outer join of the previous snapshot with the batch's
-    partial aggregates, keyed null-safely, written as snapshot ``version``.
+class RunningTotals:
+    """Aggregates that grow batch by batch and are merged when read.
+
+    A batch writes only the partial aggregates of its own rows, to its own
+    partition, so it costs what the batch holds and a replay changes nothing.
+    Every ``fold_every`` batches the partials so far are folded into one table.
+
+    ``keys`` and ``measures``: columns with their types; a measure also names
+    how its values combine (``sum``, ``max``, ``min``, or ``bits`` for bitmaps).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Mapping[str, str],
+        measures: Mapping[str, tuple[str, str]],
+        fold_every: int = 64,
+    ):
+        self.spark, self.path, self.fold_every = spark, path.rstrip("/"), fold_every
+        self.keys, self.measures = list(keys), {m: how for m, (_, how) in measures.items()}
+        self.columns = ", ".join([f"`{k}` {t}" for k, t in keys.items()] + [f"`{m}` {t}" for m, (t, _) in measures.items()])
+        self.folded = SnapshotTable(spark, f"{self.path}/folded")
+
+    def add(self, partials: DataFrame, batch_id: int) -> None:
+        rows = partials.select(*self.keys, *self.measures, F.lit(batch_id).cast("long").alias("batch_id"))
+        overwrite_partitions(rows, f"{self.path}/parts", "batch_id")
+        if (batch_id + 1) % self.fold_every == 0:
+            self.folded.write(self._merged(batch_id, batch_id), batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The totals over all batches, or over those before one."""
+        return self._merged(before, None if before is None else before - 1)
+
+    def _merged(self, folded_before: int | None, upto: int | None) -> DataFrame:
+        schema = f"{self.columns}, batch_id bigint"
+        if path_exists(self.spark, f"{self.path}/parts"):
+            parts = self.spark.read.schema(schema).parquet(f"{self.path}/parts")
+        else:
+            parts = self.spark.createDataFrame([], schema)
+        if upto is not None:
+            parts = parts.filter(F.col("batch_id") <= upto)
+        folds = [v for v in self.folded.versions() if folded_before is None or v < folded_before]
+        if folds:
+            parts = parts.filter(F.col("batch_id") > folds[-1])
+        rows = parts.drop("batch_id")
+        if folds:
+            rows = rows.unionByName(self.folded.read(before=folds[-1] + 1))
+        types = {f.name: f.dataType for f in rows.schema.fields}
+        combined = [_COMBINE[how](m).cast(types[m]).alias(m) for m, how in self.measures.items()]
+        return rows.groupBy(*self.keys).agg(*combined)
+
+
+class SeenIds:
+    """Which ids earlier batches held, as one bit per id.
+
+    Meant for ids given out by a counter: a bitmap covers 32,768 neighbouring
+    ids, so checking a batch reads bitmaps instead of all accepted rows.
     """
-    old = table.read(before=version)
-    if old is None:
-        table.write(delta, version)
-        return
-    o = old.select(
-        F.lit(True).alias("__o_in"),
-        *[F.col(k).alias(f"__o_{k}") for k in keys],
-        *[F.col(m).alias(f"__o_{m}") for m in measures],
-    )
-    d = delta.select(
-        F.lit(True).alias("__d_in"),
-        *[F.col(k).alias(f"__d_{k}") for k in keys],
-        *[F.col(m).alias(f"__d_{m}") for m in measures],
-    )
-    cond = None
-    for k in keys:
-        c = F.col(f"__o_{k}").eqNullSafe(F.col(f"__d_{k}"))
-        cond = c if cond is None else cond & c
-    joined = o.join(d, cond, "full_outer")
-    from_delta = F.coalesce(F.col("__d_in"), F.lit(False))
-    out = joined.select(
-        *[F.when(from_delta, F.col(f"__d_{k}")).otherwise(F.col(f"__o_{k}")).alias(k) for k in keys],
-        *[_combine(how, F.col(f"__o_{m}"), F.col(f"__d_{m}")).alias(m) for m, how in measures.items()],
-    )
-    table.write(out, version)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.bitmaps = RunningTotals(spark, path, {"bucket": "bigint"}, {"bits": ("binary", "bits")})
+
+    def add(self, ids: DataFrame, batch_id: int) -> None:
+        column = ids.columns[0]
+        per_bucket = ids.groupBy(F.bitmap_bucket_number(column).alias("bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(column)).alias("bits")
+        )
+        self.bitmaps.add(per_bucket, batch_id)
+
+    def unseen(self, rows: DataFrame, column: str, batch_id: int) -> DataFrame:
+        """The rows whose id no batch before ``batch_id`` held."""
+        keyed = rows.withColumn("__bucket", F.bitmap_bucket_number(column))
+        bitmaps = self.bitmaps.read(before=batch_id).withColumnRenamed("bucket", "__bucket")
+        place = F.bitmap_bit_position(column)
+        byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+        known = F.expr("shiftright(__byte, cast(__place % 8 AS int)) & 1 = 1")
+        joined = keyed.join(bitmaps, on="__bucket", how="left").withColumns({"__place": place, "__byte": byte})
+        return joined.filter(F.col("bits").isNull() | ~known).select(*rows.columns)

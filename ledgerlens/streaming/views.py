@@ -1,9 +1,8 @@
 """Final views of the ingested feed, read from the stored tables.
 
-Additive views come from the snapshot tables the stream upserts; views that
-depend on the order of a customer's events (previous amount, spikes,
-alerts) are recomputed from the accepted table, so late events land in
-their event-time place.
+Additive views come from the running totals. Previous amounts come from the
+``changes`` table: a transaction's own row, corrected by the latest later row
+about it. Alerts are a log of their own, to which a correction appends.
 """
 
 from __future__ import annotations
@@ -13,10 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, PipelineConfig
 from ledgerlens.functions import rules
-from ledgerlens.functions.timeutil import MICROS_PER_HOUR, utc_date
-from ledgerlens.operators.sequence import lag_over_segments
-from ledgerlens.streaming.ingest import FeedStore, read_accepted, read_accepted_with_partition
-from ledgerlens.streaming.store import SnapshotTable
+from ledgerlens.functions.timeutil import MICROS_PER_HOUR
+from ledgerlens.streaming.ingest import FeedStore, follow_changes, read_accepted_with_partition, read_changes
+from ledgerlens.streaming.store import path_exists
 
 _NAN = float("nan")
 
@@ -25,15 +23,8 @@ def _amount(prefix: str = "amount") -> F.Column:
     return F.when(F.col(f"{prefix}_nan") > 0, F.lit(_NAN)).otherwise(F.col(f"{prefix}_sum").cast("double"))
 
 
-def _snapshot(spark: SparkSession, store: FeedStore, name: str, schema: str) -> DataFrame:
-    df = SnapshotTable(spark, store.view(name)).read()
-    return df if df is not None else spark.createDataFrame([], schema)
-
-
 def redelivery_report(spark: SparkSession, store: FeedStore) -> DataFrame:
-    d = _snapshot(
-        spark, store, "delivery", "partition_id int, messages bigint, quarantined bigint, accepted bigint, valid bigint"
-    )
+    d = store.totals(spark, "delivery").read()
     return d.select(
         "partition_id", "messages", "quarantined", "accepted", (F.col("valid") - F.col("accepted")).alias("redelivered")
     )
@@ -68,74 +59,81 @@ def lateness_report(spark: SparkSession, store: FeedStore) -> DataFrame:
     )
 
 
-def spike_flags(accepted: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Previous live amount per customer by (event_time, transaction_id), skew-safe."""
-    ordered = accepted.withColumns(
-        {"__day": utc_date(F.col("event_time")), "__us": F.unix_micros("event_time")}
-    )
-    out = lag_over_segments(
-        ordered,
-        value="amount",
-        partition_by=["customer_id"],
-        order_by=["event_time", "transaction_id"],
-        segments=[("__seg_day", F.col("__day")), ("__seg_hour", F.floor(F.col("__us") / F.lit(MICROS_PER_HOUR)))],
-        output="previous_amount",
-    ).drop("__day", "__us")
-    amt, prev = F.col("amount"), F.col("previous_amount")
-    return out.withColumns(
-        {"amount_delta": amt - prev, "spike_flag": rules.spike_flag(amt, prev, cfg.spike_multiplier)}
+def spike_flags(spark: SparkSession, store: FeedStore, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Accepted transactions with the customer's previous live amount by (event_time, transaction_id)."""
+    changes = read_changes(spark, store)
+    corrected = (
+        changes.filter("NOT is_new")
+        .groupBy("transaction_id")
+        .agg(F.max_by(F.struct("previous_amount"), "batch_id").alias("__corrected"))
     )
+    rows = changes.filter("is_new").join(corrected, on="transaction_id", how="left")
+    amt = F.col("amount")
+    prev = F.when(F.col("__corrected").isNull(), F.col("previous_amount")).otherwise(F.col("__corrected.previous_amount"))
+    rows = rows.withColumn("previous_amount", prev)
+    return rows.withColumns(
+        {
+            "amount_delta": amt - F.col("previous_amount"),
+            "spike_flag": rules.spike_flag(amt, F.col("previous_amount"), cfg.spike_multiplier),
+        }
+    ).drop("__corrected", "replaced_amount", "is_new", "batch_id")
 
 
 def stream_spike_flags(spark: SparkSession, store: FeedStore) -> DataFrame:
-    return spike_flags(read_accepted(spark, store)).select(
+    return spike_flags(spark, store).select(
         "transaction_id", "customer_id", "event_time", "amount", "previous_amount", "amount_delta", "spike_flag"
     )
 
 
-def stream_fraud_alerts(spark: SparkSession, store: FeedStore, master: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Live alerts: feed rows scored with master attributes and the previous live amount."""
-    flagged = spike_flags(read_accepted(spark, store), cfg)
+ALERT_SCHEMA = (
+    "transaction_id bigint, customer_id bigint, event_time timestamp, amount double, direction string, status string, "
+    "kyc_status string, credit_score int, account_balance double, is_fraud int, risk_score int, risk_label string, "
+    "spike_flag boolean, previous_amount double"
+)
+
+
+def alert_entries(changes: DataFrame, master: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What changed rows add to the alert log.
+
+    A new transaction adds an entry if it is an alert. One whose previous
+    amount was replaced adds an entry if it is an alert now or was one before;
+    ``withdrawn`` marks those that no longer are.
+    """
     attrs = master.select("customer_id", "kyc_status", "credit_score", "account_balance")
-    rows = flagged.join(attrs, on="customer_id", how="left").withColumns(
+    rows = changes.join(attrs, on="customer_id", how="left").withColumns(
+        {c: F.upper(c) for c in ("direction", "status", "kyc_status")}
+    )
+    amount, kyc = F.col("amount"), F.col("kyc_status")
+    score = rules.risk_score(F.col("is_fraud"), F.col("credit_score"), F.col("account_balance"), kyc, amount, cfg.risk)
+    rows = rows.withColumn("risk_score", score).withColumns(
         {
-            "direction": F.upper("direction"),
-            "status": F.upper("status"),
-            "kyc_status": F.upper("kyc_status"),
+            "risk_label": rules.risk_label(F.col("risk_score"), cfg.risk),
+            "spike_flag": rules.spike_flag(amount, F.col("previous_amount"), cfg.spike_multiplier),
         }
     )
-    score = rules.risk_score(
-        F.col("is_fraud"), F.col("credit_score"), F.col("account_balance"), F.col("kyc_status"), F.col("amount"), cfg.risk
-    )
-    scored = rows.withColumn("risk_score", score).withColumn("risk_label", rules.risk_label(F.col("risk_score"), cfg.risk))
-    alert = rules.is_alert(
-        F.col("is_fraud"), F.col("spike_flag"), F.col("risk_label"), F.col("kyc_status"), F.col("amount"), cfg.risk
-    )
-    return scored.filter(alert).select(
-        "transaction_id",
-        "customer_id",
-        "event_time",
-        "amount",
-        "direction",
-        "status",
-        "kyc_status",
-        "credit_score",
-        "account_balance",
-        "is_fraud",
-        "risk_score",
-        "risk_label",
-        "spike_flag",
-        "previous_amount",
-    )
+
+    def alert(spike):
+        return rules.is_alert(F.col("is_fraud"), spike, F.col("risk_label"), kyc, amount, cfg.risk)
+
+    was_alert = ~F.col("is_new") & alert(rules.spike_flag(amount, F.col("replaced_amount"), cfg.spike_multiplier))
+    now = alert(F.col("spike_flag"))
+    columns = [c.split()[0] for c in ALERT_SCHEMA.split(", ")]
+    return rows.filter(now | was_alert).select(*columns, (~now).alias("withdrawn"), "batch_id")
+
+
+def stream_fraud_alerts(spark: SparkSession, store: FeedStore, master: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Append alerts for what the feed brought since the last call; return the alerts that stand."""
+    table = follow_changes(spark, store, "alerts", lambda rows: alert_entries(rows, master, cfg))
+    schema = f"{ALERT_SCHEMA}, withdrawn boolean, batch_id bigint, run bigint"
+    log = spark.read.schema(schema).parquet(table) if path_exists(spark, table) else spark.createDataFrame([], schema)
+    others = [c for c in log.columns if c not in ("transaction_id", "run")]
+    latest = log.groupBy("transaction_id").agg(F.max_by(F.struct(*others), "batch_id").alias("entry"))
+    standing = latest.select("transaction_id", "entry.*").filter("NOT withdrawn")
+    return standing.drop("withdrawn", "batch_id")
 
 
 def hourly_channel_totals(spark: SparkSession, store: FeedStore) -> DataFrame:
-    h = _snapshot(
-        spark,
-        store,
-        "hourly_channel",
-        "window_start timestamp, channel string, txn_count bigint, amount_sum decimal(38,6), amount_nan bigint, fraud_count bigint",
-    )
+    h = store.totals(spark, "hourly_channel").read()
     return h.select(
         "window_start",
         F.timestamp_micros(F.unix_micros("window_start") + F.lit(MICROS_PER_HOUR)).alias("window_end"),
@@ -147,13 +145,7 @@ def hourly_channel_totals(spark: SparkSession, store: FeedStore) -> DataFrame:
 
 
 def monthly_summary(spark: SparkSession, store: FeedStore) -> DataFrame:
-    m = _snapshot(
-        spark,
-        store,
-        "monthly",
-        "txn_year int, txn_month int, channel string, transaction_direction string, amount_sum decimal(38,6), "
-        "amount_nan bigint, amount_count bigint, amount_max double, fraud_sum bigint",
-    )
+    m = store.totals(spark, "monthly").read()
     mean = F.round(F.col("amount_sum") / F.col("amount_count"), 2).cast("double")
     return m.select(
         "txn_year",
@@ -169,12 +161,7 @@ def monthly_summary(spark: SparkSession, store: FeedStore) -> DataFrame:
 
 
 def customer_daily_spend(spark: SparkSession, store: FeedStore) -> DataFrame:
-    d = _snapshot(
-        spark,
-        store,
-        "daily_debits",
-        "customer_id bigint, event_date date, debit_count bigint, amount_sum decimal(38,6), amount_nan bigint, max_amount double",
-    )
+    d = store.totals(spark, "daily_debits").read()
     return d.select(
         "customer_id",
         "event_date",
@@ -185,23 +172,13 @@ def customer_daily_spend(spark: SparkSession, store: FeedStore) -> DataFrame:
 
 
 def customer_totals(spark: SparkSession, store: FeedStore) -> DataFrame:
-    t = _snapshot(
-        spark,
-        store,
-        "customer_totals",
-        "customer_id bigint, txn_count bigint, amount_sum decimal(38,6), amount_nan bigint, fraud_count bigint, last_event_time timestamp",
-    )
-    spikes = (
-        spike_flags(read_accepted(spark, store))
-        .groupBy("customer_id")
-        .agg(F.count_if(F.col("spike_flag")).alias("spike_count"))
-    )
-    joined = t.join(spikes, t["customer_id"].eqNullSafe(spikes["customer_id"]), "left").select(
-        t["customer_id"],
-        t["txn_count"].cast("long").alias("txn_count"),
+    t = store.totals(spark, "customer_totals").read()
+    # A late transaction can correct the spikes of a customer without successful ones.
+    return t.filter("txn_count > 0").select(
+        "customer_id",
+        "txn_count",
         _amount().alias("total_amount"),
-        t["fraud_count"].cast("long").alias("fraud_count"),
-        F.coalesce(spikes["spike_count"], F.lit(0)).cast("long").alias("spike_count"),
-        t["last_event_time"],
+        "fraud_count",
+        "spike_count",
+        "last_event_time",
     )
-    return joined

@@ -8,13 +8,14 @@ share as well.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from ledgerlens.streaming.store import create_marker, input_files, path_exists
+from ledgerlens.streaming.store import create_marker, input_files, path_exists, read_small_file, write_small_file
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -50,6 +51,27 @@ def input_dir(spark: SparkSession, name: str, input_path: str) -> str:
     return f"{stable_dir(spark, name)}/{hashlib.sha256(files).hexdigest()[:16]}"
 
 
+def input_store(spark: SparkSession, name: str, input_path: str) -> str:
+    """A persistent folder for what a job derives from an input path while files keep arriving there.
+
+    New files leave the folder as it is, and so does the removal of old ones.
+    If a file known from an earlier call was rewritten, what was derived from
+    it no longer holds, and the job starts in a fresh folder.
+    """
+    root = f"{stable_dir(spark, name)}/{hashlib.sha256(input_path.encode()).hexdigest()[:16]}"
+    files = {path: [size, at] for path, size, at in input_files(spark, input_path)}
+    number = 1
+    while path_exists(spark, f"{root}/store-{number + 1}"):
+        number += 1
+    listing = f"{root}/store-{number}/input-files.json"
+    known = json.loads(read_small_file(spark, listing)) if path_exists(spark, listing) else {}
+    if any(files.get(path, seen) != seen for path, seen in known.items()):
+        number, known = number + 1, {}
+    if files.keys() - known.keys():
+        write_small_file(spark, f"{root}/store-{number}/input-files.json", json.dumps(known | files))
+    return f"{root}/store-{number}"
+
+
 @contextmanager
 def resumable_run(spark: SparkSession, name: str, input_path: str) -> Iterator[str]:
     """The folder of a job's run over an input: that of a stopped run if there is one, else a fresh one.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import analytics, customers
 from ledgerlens.sources.readers import read_table
-from ledgerlens.streaming.store import SnapshotTable
-from ledgerlens.workspace import resumable_run
+from ledgerlens.streaming.store import RunningTotals, SeenIds, SnapshotTable
+from ledgerlens.workspace import input_store, resumable_run
 from tests.compare import assert_same, tied_customers
 from tests.conftest import data_dir, duck_for
 
@@ -137,3 +137,38 @@ def test_stopped_run_is_taken_up_again(spark, folder):
     with resumable_run(spark, "stopped-job", source) as third:
         pass
     assert first == second != third
+
+
+def test_running_totals_fold_and_replay(spark, tmp_path):
+    totals = RunningTotals(spark, str(tmp_path / "t"), {"k": "string"}, {"n": ("bigint", "sum"), "top": ("int", "max")}, 2)
+    for batch in range(5):
+        part = spark.createDataFrame([("a", 1, batch), (None, 2, 0)], "k string, n bigint, top int")
+        totals.add(part, batch)
+        totals.add(part, batch)
+        assert {tuple(r) for r in totals.read().collect()} == {("a", batch + 1, batch), (None, 2 * batch + 2, 0)}
+    assert totals.folded.versions() == [1, 3]
+    assert {tuple(r) for r in totals.read(before=3).collect()} == {("a", 3, 2), (None, 6, 0)}
+
+
+def test_seen_ids(spark, tmp_path):
+    seen = SeenIds(spark, str(tmp_path / "ids"))
+    held = [-3, 0, 1, 7, 8, 32768, 32769, 6_000_000_000_001]
+    for batch, ids in enumerate([held[::2], held[1::2]]):
+        seen.add(spark.createDataFrame([(i,) for i in ids], "id bigint"), batch)
+    asked = spark.createDataFrame([(i, "x") for i in [*held, -2, 2, 9, 32767, 6_000_000_000_002]], "id bigint, bits string")
+    assert {r[0] for r in seen.unseen(asked, "id", 2).collect()} == {-2, 2, 9, 32767, 6_000_000_000_002}
+    assert {r[0] for r in seen.unseen(asked, "id", 1).collect()} >= set(held[1::2])
+
+
+def test_input_store_outlives_new_files(spark, tmp_path):
+    source = tmp_path / "export.parquet"
+    source.mkdir()
+    (source / "a.parquet").write_bytes(b"first")
+    first = input_store(spark, "kept", str(source))
+    (source / "b.parquet").write_bytes(b"second")
+    assert input_store(spark, "kept", str(source)) == first
+    (source / "a.parquet").unlink()
+    assert input_store(spark, "kept", str(source)) == first
+    (source / "b.parquet").write_bytes(b"second, rewritten")
+    second = input_store(spark, "kept", str(source))
+    assert second != first and input_store(spark, "kept", str(source)) == second
