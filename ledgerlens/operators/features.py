@@ -103,8 +103,13 @@ def previous_amount(df: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> Data
         segments=day_hour_segments("transaction_date", "transaction_time"),
         output="previous_amount",
     )
+    return compare_with_previous(out, cfg)
+
+
+def compare_with_previous(df: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The change since ``previous_amount`` and whether it is a spike."""
     amt, prev = F.col("transaction_amount"), F.col("previous_amount")
-    return out.withColumns(
+    return df.withColumns(
         {
             "amount_delta": amt - prev,
             "spike_flag": rules.spike_flag(amt, prev, cfg.spike_multiplier),
@@ -112,6 +117,13 @@ def previous_amount(df: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> Data
     )
 
 
+def row_features(raw: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The features that need nothing but the row itself."""
+    df = calendar_parts(normalize_case(raw))
+    df = convert_currency(add_hour_band(df), cfg.usd_rate)
+    return days_since(add_risk(df, cfg), cfg.as_of)
+
+
 def enrich(
     raw: DataFrame,
     cfg: PipelineConfig = DEFAULT_CONFIG,
@@ -125,12 +137,7 @@ def enrich(
     base_cols = list(raw.columns)
     if threshold is None:
         threshold = amount_threshold(raw, cfg)
-    df = normalize_case(raw)
-    df = calendar_parts(df)
-    df = add_hour_band(df)
-    df = convert_currency(df, cfg.usd_rate)
-    df = add_risk(df, cfg)
-    df = days_since(df, cfg.as_of)
+    df = row_features(raw, cfg)
     # The lag runs before the threshold join, so the per-segment table is
     # built straight from the scan.
     df = previous_amount(df, cfg)

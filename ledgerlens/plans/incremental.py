@@ -1,21 +1,21 @@
 """Incremental maintenance of the clean table and the monthly summary.
 
-Raw rows arrive in batches by posting day (the UTC date of ``posted_at``;
-rows without one belong to the first batch). A late row can change the
-previous amount and spike flag of the same customer's later rows, so each
-run recomputes the features of every customer bucket it touches:
-
-* ``received/run_no=...`` keeps every raw row received (all statuses,
-  since the previous-amount feature looks across statuses), one partition
-  per run so that a replayed run replaces exactly its own rows;
-* ``clean/state=.../cbucket=...`` is the clean table, partitioned by state
-  and by a hash bucket of the customer; a run rewrites only the partitions
-  of touched buckets (dynamic partition overwrite);
-* ``monthly/version=N`` snapshots of the monthly summary restate only the
-  months that received rows;
-* ``runs/run_no=N`` names the posting days of a run and is written first;
-  ``loaded`` records them once all else is written. A stopped run is redone
-  under its own number, which rewrites the same partitions with the same rows.
+The transaction export is read as a stream of its files, so a run takes up
+only files that arrived since the last one. A load (one micro-batch) costs what
+it brings:
+
+* ``history/`` keeps the raw rows per customer in order. It gives each new row
+  its previous amount, and names the stored rows that a late row now precedes;
+* ``clean/state=.../period=.../batch_id=N`` is the clean table. A load writes
+  its own partitions and rewrites those of earlier loads that hold a row with
+  a new predecessor;
+* ``monthly/`` holds partial figures per posting day (the UTC date of
+  ``posted_at``), so the summary after any posting day can be read, and late
+  rows restate a month by adding to it;
+* ``loaded/`` records the posting days and row counts of every load.
+
+A load that was stopped is repeated under its own number, which replaces the
+same partitions with the same rows.
 """
 
 from __future__ import annotations
@@ -24,19 +24,39 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.config import DEFAULT_CONFIG, PipelineConfig
+from ledgerlens.functions.money import SUM_DECIMAL, decimal_sum
 from ledgerlens.functions.timeutil import utc_date
 from ledgerlens.operators import reports
-from ledgerlens.operators.features import amount_threshold, enrich
-from ledgerlens.sources.readers import table_path
+from ledgerlens.operators.features import (
+    CUSTOMER_ORDER,
+    amount_threshold,
+    compare_with_previous,
+    enrich,
+    flag_large,
+    row_features,
+)
+from ledgerlens.operators.sequence import day_hour_segments
+from ledgerlens.sources import writers
+from ledgerlens.sources.readers import stream_transactions, table_path
 from ledgerlens.sources.schema import ENRICHED_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
-from ledgerlens.streaming.store import SnapshotTable, path_exists
-from ledgerlens.workspace import resumable_run
+from ledgerlens.streaming.history import CustomerHistory, CustomerOrder
+from ledgerlens.streaming.store import RunningTotals, overwrite_partitions
+from ledgerlens.workspace import input_store
 
 # Posting day given to rows without ``posted_at``: before every real day.
 FIRST_BATCH_DAY = dt.date(1, 1, 1)
-CUSTOMER_BUCKETS = 16
+MONTHLY_KEYS = {"txn_year": "int", "txn_month": "int", "channel": "string", "transaction_direction": "string"}
+MONTHLY_PARTS = {
+    "amount": (SUM_DECIMAL, "sum"),
+    "finite": ("bigint", "sum"),
+    "nans": ("bigint", "sum"),
+    "total_count": ("bigint", "sum"),
+    "max_amount": ("double", "max"),
+    "fraud_count": ("bigint", "sum"),
+}
 
 
 def posting_day(df: DataFrame) -> DataFrame:
@@ -45,137 +65,137 @@ def posting_day(df: DataFrame) -> DataFrame:
     )
 
 
-def customer_bucket(buckets: int = CUSTOMER_BUCKETS):
-    return F.pmod(F.xxhash64(F.col("customer_id")), F.lit(buckets)).cast("int")
-
-
 class IncrementalStore:
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.received = f"{self.root}/received"
+        self.spark, self.root = spark, root.rstrip("/")
         self.clean = f"{self.root}/clean"
-        self.loaded = f"{self.root}/loaded"
-        self.runs = f"{self.root}/runs"
-        self.monthly = SnapshotTable(spark, f"{self.root}/monthly")
-
-    def _days(self, path: str) -> dict[int, list[dt.date]]:
-        """Posting days by run number."""
-        out: dict[int, list[dt.date]] = {}
-        if path_exists(self.spark, path):
-            for row in self.spark.read.schema("post_day date, run_no int").parquet(path).distinct().collect():
-                out.setdefault(row["run_no"], []).append(row["post_day"])
-        return {n: sorted(days) for n, days in out.items()}
-
-    def loaded_days(self) -> set[dt.date]:
-        return {day for days in self._days(self.loaded).values() for day in days}
-
-    def stopped_runs(self) -> dict[int, list[dt.date]]:
-        done = self._days(self.loaded)
-        return {n: days for n, days in sorted(self._days(self.runs).items()) if n not in done}
-
-    def next_run(self) -> int:
-        return max(self._days(self.runs), default=0) + 1
-
-    def read_clean(self) -> DataFrame:
-        columns = enrich(self.spark.createDataFrame([], TRANSACTION_SCHEMA)).select(*ENRICHED_COLUMNS).schema
-        return self.spark.read.schema(columns).parquet(self.clean).select(*ENRICHED_COLUMNS)
-
-
-def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+        quarter = F.year("transaction_date") * 4 + F.quarter("transaction_date")
+        order = CustomerOrder(
+            # Rows alike in all else follow each other as they arrived.
+            order_by=(*CUSTOMER_ORDER, "transaction_amount", "batch_id", "row_no"),
+            value="transaction_amount",
+            period=F.coalesce(quarter, F.lit(-1)),
+            segments=day_hour_segments("transaction_date", "transaction_time"),
+        )
+        columns = StructType(list(TRANSACTION_SCHEMA.fields)).add("row_no", "long")
+        self.history = CustomerHistory(spark, f"{self.root}/history", columns, order)
+        self.monthly = RunningTotals(spark, f"{self.root}/monthly", {"post_day": "date", **MONTHLY_KEYS}, MONTHLY_PARTS)
+        self.loaded = RunningTotals(spark, f"{self.root}/loaded", {"post_day": "date"}, {"rows": ("bigint", "sum")})
+
+    def loaded_days(self) -> dict[dt.date, int]:
+        """Rows loaded per posting day."""
+        return {r["post_day"]: r["rows"] for r in self.loaded.read().collect()}
+
+    def _clean_schema(self) -> StructType:
+        columns = enrich(self.spark.createDataFrame([], TRANSACTION_SCHEMA)).drop("is_large_transaction").schema
+        return StructType(list(columns.fields)).add("row_no", "long").add("period", "integer").add("batch_id", "long")
+
+    def clean_rows(self) -> DataFrame:
+        """The stored clean table, without the large-amount flag, whose threshold moves with every load."""
+        return self.spark.read.schema(self._clean_schema()).parquet(self.clean)
+
+    def read_clean(self, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+        threshold = amount_threshold(self.history.rows(), cfg)
+        return flag_large(self.clean_rows(), threshold).select(*ENRICHED_COLUMNS)
+
+    def read_monthly(self, after: dt.date | None = None) -> DataFrame:
+        """The monthly summary of all loaded rows, or as it was after the posting day ``after``."""
+        parts = self.monthly.read()
+        if after is not None:
+            parts = parts.filter(F.col("post_day") <= F.lit(after.isoformat()).cast("date"))
+        total = parts.groupBy(*MONTHLY_KEYS).agg(
+            *[(F.max if how == "max" else F.sum)(m).alias(m) for m, (_, how) in MONTHLY_PARTS.items()]
+        )
+        mean = F.round(F.col("amount") / F.when(F.col("finite") > 0, F.col("finite")), 2)
+
+        def unless_nan(value):
+            return F.when(F.col("nans") > 0, F.lit(float("nan"))).otherwise(value.cast("double"))
+
+        return total.select(
+            *MONTHLY_KEYS,
+            unless_nan(F.col("amount")).alias("total_amount"),
+            "total_count",
+            unless_nan(mean).alias("average_amount"),
+            "max_amount",
+            F.col("fraud_count").cast("int").alias("fraud_count"),
+        )
 
 
-def pending_days(raw: DataFrame, store: IncrementalStore) -> list[dt.date]:
-    """Posting days not yet loaded, in order (a calendar-bounded list)."""
-    done = store.loaded_days()
-    days = [r[0] for r in posting_day(raw).select("post_day").distinct().collect()]
-    return sorted(d for d in days if d not in done)
+def monthly_parts(batch: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What a batch's successful rows add to the monthly summary, per posting day."""
+    amount = F.col("transaction_amount")
+    rows = posting_day(row_features(batch, cfg)).filter(reports.is_success(cfg))
+    return rows.groupBy("post_day", *MONTHLY_KEYS).agg(
+        decimal_sum(amount).alias("amount"),
+        F.count_if(F.abs(amount) < float("inf")).alias("finite"),
+        F.count_if(F.isnan(amount)).alias("nans"),
+        F.count(amount).alias("total_count"),
+        F.max(amount).alias("max_amount"),
+        F.sum("is_fraud").alias("fraud_count"),
+    )
 
 
-def load_days(
-    spark: SparkSession, raw: DataFrame, store: IncrementalStore, days: list[dt.date], run_no: int,
-    cfg: PipelineConfig = DEFAULT_CONFIG,
-) -> None:
-    """Load exactly the posting-day batches ``days`` as one run."""
-    if not days:
-        return
-    marks = spark.createDataFrame([(d.isoformat(),) for d in days], "post_day string").select(
-        F.col("post_day").cast("date").alias("post_day"), F.lit(run_no).alias("run_no")
+def _restate(store: IncrementalStore, corrected: DataFrame, staging: str, cfg: PipelineConfig) -> None:
+    """Give stored clean rows their new previous amounts, rewriting only the partitions that hold them."""
+    place = [F.nullif("state", F.lit("")).alias("__state"), F.col("period").alias("__period"), F.col("batch_id").alias("__batch")]
+    corrected = corrected.select(*place, F.col("row_no").alias("__row"), F.struct("previous").alias("__corrected"))
+    stored = store.clean_rows()
+    here = (
+        (stored["period"] == F.col("__period"))
+        & (stored["batch_id"] == F.col("__batch"))
+        & stored["state"].eqNullSafe(F.col("__state"))
     )
-    _overwrite_partitions(marks, store.runs, "run_no")
-    batch = posting_day(raw).filter(F.col("post_day").isin(*[F.lit(d.isoformat()).cast("date") for d in days]))
-    _overwrite_partitions(
-        batch.select(*TRANSACTION_COLUMNS, F.lit(run_no).alias("run_no")), store.received, "run_no"
+    touched = stored.join(corrected.select("__state", "__period", "__batch").distinct(), here, "left_semi")
+    rows = touched.join(
+        corrected.select("__batch", "__row", "__corrected"),
+        (F.col("batch_id") == F.col("__batch")) & (F.col("row_no") == F.col("__row")),
+        "left",
     )
-
-    stored = batch.select(*TRANSACTION_COLUMNS, F.lit(run_no).alias("run_no")).schema
-    received = spark.read.schema(stored).parquet(store.received).filter(F.col("run_no") <= run_no).select(*TRANSACTION_COLUMNS)
-    touched = batch.select(customer_bucket().alias("cbucket")).distinct()
-    affected = received.withColumn("cbucket", customer_bucket()).join(touched, on="cbucket", how="left_semi")
-    threshold = amount_threshold(received, cfg)
-    enriched = enrich(affected.drop("cbucket"), cfg, threshold=threshold)
-    clean = reports.clean_transactions(enriched, cfg).withColumn("cbucket", customer_bucket())
-    _overwrite_partitions(clean.hint("rebalance", "state", "cbucket"), store.clean, "state", "cbucket")
-
-    months = (
-        batch.filter(F.upper(F.col("transaction_status")) == cfg.success_status)
-        .select(F.year("transaction_date").alias("txn_year"), F.month("transaction_date").alias("txn_month"))
-        .distinct()
-    )
-    restated = reports.monthly_summary(
-        reports.clean_transactions(
-            enrich(received.join(
-                months,
-                (F.year("transaction_date").eqNullSafe(months["txn_year"]))
-                & (F.month("transaction_date").eqNullSafe(months["txn_month"])),
-                "left_semi",
-            ), cfg, threshold=threshold),
-            cfg,
-        )
+    previous = F.when(F.col("__corrected").isNull(), F.col("previous_amount")).otherwise(F.col("__corrected.previous"))
+    rows = compare_with_previous(rows.withColumn("previous_amount", previous), cfg).select(*stored.columns)
+    writers.write_table(rows, staging)
+    ready = store.spark.read.schema(stored.schema).parquet(staging)
+    overwrite_partitions(ready.hint("rebalance", "state", "period"), store.clean, "state", "period", "batch_id")
+
+
+def load_batch(batch: DataFrame, store: IncrementalStore, batch_id: int, cfg: PipelineConfig = DEFAULT_CONFIG) -> None:
+    """Load newly arrived rows of the export. Loading a batch again under its number changes nothing."""
+    batch = batch.select(*TRANSACTION_COLUMNS)
+    staging = f"{store.root}/staging/batch_id={batch_id}"
+    changed = store.history.add(batch.withColumn("row_no", F.monotonically_increasing_id()), batch_id)
+    writers.write_table(changed, f"{staging}/changed")
+    changed = store.spark.read.schema(changed.schema).parquet(f"{staging}/changed")
+
+    new = row_features(changed.filter("is_new"), cfg).withColumn("previous_amount", F.col("previous"))
+    new = compare_with_previous(reports.clean_transactions(new, cfg), cfg).select(*store._clean_schema().names)
+    overwrite_partitions(new.hint("rebalance", "state", "period"), store.clean, "state", "period", "batch_id")
+    corrected = changed.filter(~F.col("is_new") & (F.upper("transaction_status") == cfg.success_status))
+    if not corrected.isEmpty():
+        _restate(store, corrected, f"{staging}/restated", cfg)
+
+    store.monthly.add(monthly_parts(batch, cfg), batch_id)
+    store.loaded.add(posting_day(batch).groupBy("post_day").agg(F.count(F.lit(1)).alias("rows")), batch_id)
+
+
+def load_new_files(spark: SparkSession, path: str, store: IncrementalStore, cfg: PipelineConfig = DEFAULT_CONFIG) -> None:
+    """Load the export files that no earlier run loaded; a stopped run goes on at its unfinished batch."""
+    stream = stream_transactions(spark, path).writeStream.foreachBatch(
+        lambda batch, batch_id: load_batch(batch, store, batch_id, cfg)
     )
-    previous = store.monthly.read(before=run_no)
-    if previous is None:
-        summary = restated
-    else:
-        kept = previous.join(
-            months,
-            previous["txn_year"].eqNullSafe(months["txn_year"]) & previous["txn_month"].eqNullSafe(months["txn_month"]),
-            "left_anti",
-        )
-        summary = kept.unionByName(restated)
-    store.monthly.write(summary, run_no)
-
-    marks.write.mode("append").parquet(store.loaded)
-
-
-def run_incremental(
-    spark: SparkSession, raw: DataFrame, store: IncrementalStore, days_per_run: int = 250,
-    cfg: PipelineConfig = DEFAULT_CONFIG,
-) -> None:
-    """Redo a stopped run, then load every pending posting day, at most ``days_per_run`` at a time."""
-    for run_no, days in store.stopped_runs().items():
-        load_days(spark, raw, store, days, run_no, cfg)
-    todo = pending_days(raw, store)
-    for i in range(0, len(todo), days_per_run):
-        load_days(spark, raw, store, todo[i : i + days_per_run], store.next_run(), cfg)
-
+    stream.option("checkpointLocation", f"{store.root}/_checkpoint").trigger(availableNow=True).start().awaitTermination()
 
-def _store(spark: SparkSession, tables_dir: str, name: str) -> tuple[IncrementalStore, DataFrame]:
-    from ledgerlens.plans.core import raw_transactions
 
-    raw = raw_transactions(spark, tables_dir)
-    with resumable_run(spark, name, table_path(tables_dir, "bank_txns")) as folder:
-        store = IncrementalStore(spark, folder)
-        run_incremental(spark, raw, store)
-    return store, raw
+def _current_store(spark: SparkSession, tables_dir: str) -> IncrementalStore:
+    """The store that both jobs over an export share, after loading what is new."""
+    export = table_path(tables_dir, "bank_txns")
+    store = IncrementalStore(spark, input_store(spark, "export_loads", export))
+    load_new_files(spark, export, store)
+    return store
 
 
 def incremental_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, _ = _store(spark, tables_dir, "incremental_clean_load")
-    return store.read_clean()
+    return _current_store(spark, tables_dir).read_clean()
 
 
 def incremental_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, _ = _store(spark, tables_dir, "incremental_monthly_summary")
-    return reports.sort_monthly(store.monthly.read())
+    return reports.sort_monthly(_current_store(spark, tables_dir).read_monthly())

@@ -82,6 +82,28 @@ def read_transactions(spark: SparkSession, path: str, fmt: str | None = None) ->
     return bind_columns(raw, TRANSACTION_FIELDS)
 
 
+def stream_source_path(path: str) -> str:
+    """A path the file stream source can list: a folder, a glob, or one file as a glob."""
+    if path.endswith((".parquet", ".csv")) and not any(ch in path for ch in "*?["):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
+def stream_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """The raw transaction export as a stream of its files, for jobs that take up only what is new.
+
+    Files bind to the declared schema as in :func:`read_transactions`; those of
+    one path must share their columns.
+    """
+    if path.rstrip("/").lower().endswith(".csv"):
+        columns = read_csv_strings(spark, path).schema
+        source = spark.readStream.options(header=True, escape='"').schema(columns).csv(stream_source_path(path))
+    else:
+        columns = spark.read.parquet(path).schema
+        source = spark.readStream.schema(columns).parquet(stream_source_path(path))
+    return bind_columns(source, TRANSACTION_FIELDS)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -48,12 +48,14 @@ def read_small_file(spark: SparkSession, path: str) -> str:
 
 
 def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """Path, length and modification time of a table's files."""
+    """Path, length and modification time of a table's data files."""
     p, fs = _fs(spark, path)
     found = fs.listFiles(p, True)
     out = []
     while found.hasNext():
         status = found.next()
+        if status.getPath().getName().startswith(("_", ".")):
+            continue
         out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
     return sorted(out)
 
@@ -166,9 +168,9 @@ class SeenIds:
     def unseen(self, rows: DataFrame, column: str, batch_id: int) -> DataFrame:
         """The rows whose id no batch before ``batch_id`` held."""
         keyed = rows.withColumn("__bucket", F.bitmap_bucket_number(column))
-        bitmaps = self.bitmaps.read(before=batch_id).withColumnRenamed("bucket", "__bucket")
+        bitmaps = self.bitmaps.read(before=batch_id).withColumnsRenamed({"bucket": "__bucket", "bits": "__bits"})
         place = F.bitmap_bit_position(column)
-        byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+        byte = F.conv(F.hex(F.substring("__bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
         known = F.expr("shiftright(__byte, cast(__place % 8 AS int)) & 1 = 1")
         joined = keyed.join(bitmaps, on="__bucket", how="left").withColumns({"__place": place, "__byte": byte})
-        return joined.filter(F.col("bits").isNull() | ~known).select(*rows.columns)
+        return joined.filter(F.col("__bits").isNull() | ~known).select(*rows.columns)

@@ -1,61 +1,90 @@
-"""Incremental loads equal a full rebuild, in several runs and after a replay."""
+"""Incremental loads equal a full rebuild after every load, and cost what they bring."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.operators.features import enrich
+from ledgerlens.operators.reports import clean_transactions, monthly_summary
 from ledgerlens.plans import core, incremental
 from ledgerlens.sources.readers import read_table
-from tests.compare import assert_same, tied_customers
+from ledgerlens.sources.schema import TRANSACTION_SCHEMA
+from tests.compare import assert_same, spark_rows, tied_customers
 from tests.conftest import data_dir, duck_for
 
+CLEAN_SQL = f"SELECT * REPLACE (nullif(state, '') AS state) FROM ({core.CLEAN_TRANSACTIONS_SQL})"
+
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request):
     return data_dir(request.param)
 
 
-def test_runs_and_replay_match_full_rebuild(spark, folder, tmp_path):
-    raw = read_table(spark, folder, "bank_txns")
+def _same_clean(store, con):
+    flag = ("is_large_transaction",)
+    assert_same(store.read_clean().drop(*flag), con, CLEAN_SQL, drop=flag, skip_customers=tied_customers(con))
+
+
+def test_loads_and_replay_match_full_rebuild(spark, folder, tmp_path):
+    raw = incremental.posting_day(read_table(spark, folder, "bank_txns")).cache()
+    days = sorted(r[0] for r in raw.select("post_day").distinct().collect())
     store = incremental.IncrementalStore(spark, str(tmp_path / "inc"))
-    days = incremental.pending_days(raw, store)
-    assert len(days) > 3
-    third = len(days) // 3
-    incremental.load_days(spark, raw, store, days[:third], 1)
-    incremental.load_days(spark, raw, store, days[third: 2 * third], 2)
-    # A run stopped before recording its batches is redone on restart.
-    incremental.load_days(spark, raw, store, days[2 * third:], 3)
-    incremental.load_days(spark, raw, store, days[2 * third:], 3)
-    assert incremental.pending_days(raw, store) == []
+    # Days out of order, so that many rows arrive late; the second load is repeated after the third.
+    for batch_id, part in [(0, days[::3]), (1, days[1::3]), (2, days[2::3]), (2, days[2::3])]:
+        here = F.col("post_day").cast("string").isin([day.isoformat() for day in part])
+        incremental.load_batch(raw.filter(here), store, batch_id)
     con = duck_for(folder)
-    sql = f"SELECT * REPLACE (nullif(state, '') AS state) FROM ({core.CLEAN_TRANSACTIONS_SQL})"
-    assert_same(
-        store.read_clean().drop("is_large_transaction"),
-        con,
-        sql,
-        drop=("is_large_transaction",),
-        skip_customers=tied_customers(con),
-    )
-    assert_same(store.monthly.read(), con, core.MONTHLY_SUMMARY_SQL)
-
-
-def test_earlier_day_and_stopped_run(spark, tmp_path, monkeypatch):
-    raw = read_table(spark, data_dir("sf0.001"), "bank_txns").cache()
+    _same_clean(store, con)
+    assert_same(store.read_monthly(), con, core.MONTHLY_SUMMARY_SQL)
+    assert store.loaded_days() == {r["post_day"]: r["count"] for r in raw.groupBy("post_day").count().collect()}
+
+
+def test_summary_after_each_posting_day(spark, tmp_path):
+    raw = incremental.posting_day(read_table(spark, data_dir("sf0.001"), "bank_txns")).cache()
     store = incremental.IncrementalStore(spark, str(tmp_path / "inc"))
-    days = incremental.pending_days(raw, store)
-    # The middle day arrives last, and the run that brings it and its neighbours stops before its summary.
-    incremental.load_days(spark, raw, store, days[1::2], 1)
-    write = type(store.monthly).write
-    with monkeypatch.context() as m:
-        m.setattr(type(store.monthly), "write", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
-        with pytest.raises(RuntimeError, match="stopped"):
-            incremental.run_incremental(spark, raw, store)
-    assert type(store.monthly).write is write and list(store.stopped_runs()) == [2]
-    incremental.run_incremental(spark, raw, store)
-    assert incremental.pending_days(raw, store) == [] and not store.stopped_runs()
-    con = duck_for(data_dir("sf0.001"))
-    assert store.read_clean().count() == con.execute(f"SELECT count(*) FROM ({core.CLEAN_TRANSACTIONS_SQL})").fetchall()[0][0]
-    assert_same(store.monthly.read(), con, core.MONTHLY_SUMMARY_SQL)
+    incremental.load_batch(raw, store, 0)
+    days = sorted(store.loaded_days())
+    for day in [days[0], days[len(days) // 2], days[-2]]:
+        so_far = raw.filter(F.col("post_day") <= F.lit(day.isoformat()).cast("date")).drop("post_day")
+        rebuilt = monthly_summary(clean_transactions(enrich(so_far)))
+        assert sorted(map(str, spark_rows(store.read_monthly(after=day)))) == sorted(map(str, spark_rows(rebuilt)))
+
+
+def _row(number, customer, day, amount, status="Success", state="ST01"):
+    """A made-up transaction of 2024."""
+    values = dict.fromkeys(TRANSACTION_SCHEMA.names)
+    date = dt.date(2024, 1, 1) + dt.timedelta(day)
+    return tuple((values | {
+        "transaction_id": number, "customer_id": customer, "transaction_date": date, "transaction_time": "09:00:00",
+        "transaction_amount": float(amount), "transaction_status": status, "state": state,
+        "posted_at": dt.datetime(2024, 12, 1),
+    }).values())
+
+
+def test_second_delivery_reads_new_files_and_rewrites_successors_only(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def deliver(rows):
+        spark.createDataFrame(rows, TRANSACTION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/bank_txns.parquet")
+
+    deliver([_row(1, 1, 0, 10), _row(2, 1, 200, 100), _row(3, 2, 5, 7, state="ST02"), _row(4, None, 9, 1, state="")])
+    first = {r["transaction_id"]: r["spike_flag"] for r in incremental.incremental_clean_load(spark, folder).collect()}
+    assert first == {1: False, 2: True, 3: False, 4: False}
+    store = incremental._current_store(spark, folder)
+    files = set(store.clean_rows().inputFiles())
+
+    # Late: between the first two. The failed one gives the null customer's row a predecessor.
+    deliver([_row(5, 1, 100, 90), _row(6, None, 8, 0, status="Failed"), _row(7, 3, 1, 5)])
+    rows = {r["transaction_id"]: r for r in incremental.incremental_clean_load(spark, folder).collect()}
+    assert {k: r["previous_amount"] for k, r in rows.items()} == {1: None, 5: 10.0, 2: 90.0, 3: None, 4: 0.0, 7: None}
+    assert {k for k, r in rows.items() if r["spike_flag"]} == {5, 4}
+    gone = files - set(store.clean_rows().inputFiles())
+    # Only the files with transactions 2 and 4 were replaced.
+    assert len(gone) == 2 and not any("state=ST02" in f for f in gone)
+    assert store.history.rows().groupBy("batch_id").count().orderBy("batch_id").collect() == [(0, 4), (1, 3)]
 
 
 def test_job_functions(spark):
