@@ -50,8 +50,8 @@ class PipelineConfig:
     large_quantile: float = 0.95
     # percentile_approx accuracy; the rank error is 1/accuracy of the rows.
     quantile_accuracy: int = 1000
-    # Exact discrete percentile instead of the sketch (holds every value in
-    # one task; meant for checking the sketch, not for large inputs).
+    # Exact discrete percentile instead of the sketch (several passes over the
+    # amounts; meant for checking the sketch).
     exact_quantile: bool = False
     spike_multiplier: float = 3.0
     risk: RiskRules = field(default_factory=RiskRules)

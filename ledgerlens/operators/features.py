@@ -8,7 +8,10 @@ flag. Every row is kept, whatever its status.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from fractions import Fraction
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, PipelineConfig
@@ -60,20 +63,50 @@ def amount_threshold(df: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG, amount
     """One-row table: the large-amount threshold and the number of amounts.
 
     NULL and NaN amounts are ignored. The default is a mergeable sketch
-    (``percentile_approx``); exact mode takes the discrete percentile.
+    (``percentile_approx``); exact mode selects the discrete percentile by rank.
     """
     a = F.col(amount)
     finite = F.when(~F.isnan(a), a)
     if cfg.exact_quantile:
-        q = F.expr(
-            f"percentile_disc({cfg.large_quantile}) WITHIN GROUP "
-            f"(ORDER BY CASE WHEN NOT isnan(`{amount}`) THEN `{amount}` END)"
-        )
-    else:
-        q = F.percentile_approx(finite, cfg.large_quantile, cfg.quantile_accuracy)
+        value, n = exact_quantile(df.select(finite.alias("value")), cfg.large_quantile)
+        row = "threshold double, values_counted bigint"
+        return df.sparkSession.createDataFrame([(value, n)], row)
+    q = F.percentile_approx(finite, cfg.large_quantile, cfg.quantile_accuracy)
     return df.agg(q.cast("double").alias("threshold"), F.count(finite).alias("values_counted"))
 
 
+def exact_quantile(values: DataFrame, q: float, sort_at_most: int = 1_000_000) -> tuple[float | None, int]:
+    """The smallest value that at least a share ``q`` of the non-NULL values does not exceed, and their number.
+
+    Each pass brackets the wanted rank between two quantiles of a mergeable
+    sketch and counts the rows below and inside the bracket. Once at most
+    ``sort_at_most`` rows are inside, or all of them are equal, the value is
+    read off their counts, so no task holds all distinct values.
+    """
+    v = F.col("value")
+    n, low, high = values.agg(F.count(v), F.min(v), F.max(v)).first()
+    if not n:
+        return None, 0
+    # The rank among all values, and how many lie below the bracket.
+    rank, below, inside = ceil(Fraction(str(q)) * n), 0, n
+    margin = 0.001
+    while inside > sort_at_most and low < high:
+        bracket = values.filter(v.between(low, high))
+        at = (rank - below) / inside
+        ends = [max(at - margin, 0.0), min(at + margin, 1.0)]
+        new_low, new_high = bracket.agg(F.percentile_approx(v, ends, 10_000)).first()[0]
+        less, within = bracket.agg(F.count_if(v < new_low), F.count_if(v.between(new_low, new_high))).first()
+        if below + less < rank <= below + less + within and within < inside:
+            low, high, below, inside = new_low, new_high, below + less, within
+        elif margin < 1:
+            margin *= 4
+        else:
+            break
+    counts = values.filter(v.between(low, high)).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    running = counts.select(v, F.sum("n").over(Window.orderBy("value")).alias("upto"))
+    return running.filter(F.col("upto") >= rank - below).agg(F.min("value")).first()[0], n
+
+
 def flag_large(df: DataFrame, threshold: DataFrame) -> DataFrame:
     """``amount >= threshold``; ``threshold`` is a one-row table, so broadcasting it is safe."""
     t = F.broadcast(threshold.select(F.col("threshold").alias("__threshold")))
@@ -128,21 +161,22 @@ def enrich(
     raw: DataFrame,
     cfg: PipelineConfig = DEFAULT_CONFIG,
     threshold: DataFrame | None = None,
+    large_flag: bool = True,
 ) -> DataFrame:
     """All 14 features on every raw row; input columns keep their order.
 
     ``threshold`` may hold a precomputed one-row large-amount threshold (for
-    example over a wider input than ``raw``).
+    example over a wider input than ``raw``). Without ``large_flag`` that
+    feature is left out, and with it the extra pass over the amounts.
     """
-    base_cols = list(raw.columns)
-    if threshold is None:
-        threshold = amount_threshold(raw, cfg)
+    features = [c for c in ENRICHED_EXTRA_COLUMNS if large_flag or c != "is_large_transaction"]
     df = row_features(raw, cfg)
     # The lag runs before the threshold join, so the per-segment table is
     # built straight from the scan.
     df = previous_amount(df, cfg)
-    df = flag_large(df, threshold)
-    return df.select(*base_cols, *ENRICHED_EXTRA_COLUMNS)
+    if large_flag:
+        df = flag_large(df, amount_threshold(raw, cfg) if threshold is None else threshold)
+    return df.select(*raw.columns, *features)
 
 
 def alert_flag(df: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> Column:

@@ -170,9 +170,12 @@ def duplicate_id_details(raw: DataFrame, key: str = "transaction_id") -> DataFra
 
     Versions are compared on all columns with NULL equal to NULL and NaN
     equal to NaN, by grouping on the full row first (a map-side combine).
+    Only rows of repeated keys are compared; the others leave with their key.
     """
     cols = raw.columns
-    versions = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    repeated = raw.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
+    rows = raw.join(repeated.select("__key"), F.col(key).eqNullSafe(F.col("__key")), "left_semi")
+    versions = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     per_key = versions.groupBy(key).agg(
         F.sum("__copies").cast("long").alias("copies"),
         F.count(F.lit(1)).cast("long").alias("distinct_versions"),

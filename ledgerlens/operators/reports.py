@@ -71,8 +71,9 @@ def customer_measures(clean: DataFrame, keys: list[str], cfg: PipelineConfig = D
         money.amount_mean("account_balance", 2).alias("avg_balance"),
         F.max("risk_score").alias("max_risk_score"),
         F.sum(F.col("spike_flag").cast("long")).alias("spike_count"),
-        F.countDistinct("merchant_category").alias("unique_merchants"),
-        F.countDistinct("state").alias("unique_states"),
+        # Both columns have few values; two distinct counts would triple the rows instead.
+        F.size(F.collect_set("merchant_category")).cast("long").alias("unique_merchants"),
+        F.size(F.collect_set("state")).cast("long").alias("unique_states"),
         F.max("transaction_date").alias("last_txn_date"),
     )
     tier = rules.customer_tier(

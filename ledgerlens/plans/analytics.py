@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG
 from ledgerlens.operators import analytics, profiling, reports
-from ledgerlens.operators.features import CUSTOMER_ORDER, alert_flag, amount_threshold, enrich
+from ledgerlens.operators.features import CUSTOMER_ORDER, alert_flag, enrich
 from ledgerlens.operators.sequence import day_hour_segments, number_over_segments
-from ledgerlens.plans.core import ENRICHED_BASE_SQL, enriched_of, money_mean_sql, money_sum_sql, profile_of, raw_transactions
-from ledgerlens.sources import writers
+from ledgerlens.plans.core import ENRICHED_BASE_SQL, enriched_of, money_mean_sql, money_sum_sql, profile_of, raw_transactions, written_clean
 from ledgerlens.sources.readers import read_table
-from ledgerlens.workspace import new_run_dir
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,18 +104,15 @@ def state_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_state_slice(spark: SparkSession, tables_dir: str, state: str = "ST07") -> DataFrame:
     """Write the clean table, then read one state back; only that partition's files are read."""
-    path = f"{new_run_dir(spark, 'clean_state_slice')}/clean_transactions"
-    clean = _clean(spark, tables_dir)
-    writers.write_clean(clean, path)
-    return writers.read_partitioned(spark, path, clean.schema).filter(F.col("state") == state)
+    clean = reports.clean_transactions(enriched_of(spark, tables_dir, large_flag=True))
+    return written_clean(spark, clean, "clean_state_slice").filter(F.col("state") == state)
 
 
 def customer_history_lookup(spark: SparkSession, tables_dir: str, customer_id: int | None = None) -> DataFrame:
     """One customer's enriched history in order (default: the customer with most rows).
 
-    Only that customer's rows are enriched (the previous-amount feature looks
-    at one customer at a time); the large-amount threshold still comes from
-    the whole table.
+    Only that customer's rows are enriched, since the previous-amount feature
+    looks at one customer at a time.
     """
     raw = raw_transactions(spark, tables_dir)
     if customer_id is None:
@@ -128,7 +123,7 @@ def customer_history_lookup(spark: SparkSession, tables_dir: str, customer_id: i
     else:
         chosen = spark.createDataFrame([(customer_id,)], "customer_id bigint")
     rows = raw.join(F.broadcast(chosen), on="customer_id", how="left_semi")
-    enriched = enrich(rows, DEFAULT_CONFIG, threshold=amount_threshold(raw, DEFAULT_CONFIG))
+    enriched = enrich(rows, DEFAULT_CONFIG, large_flag=False)
     numbered = number_over_segments(
         enriched,
         partition_by=["customer_id"],

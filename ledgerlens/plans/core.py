@@ -10,6 +10,7 @@ from ledgerlens.operators import reports
 from ledgerlens.operators.features import amount_threshold, enrich
 from ledgerlens.sources import writers
 from ledgerlens.sources.readers import read_table, read_transactions, table_path
+from ledgerlens.sources.schema import ENRICHED_COLUMNS
 from ledgerlens.workspace import new_run_dir
 
 MONTHLY_SCHEMA = (
@@ -27,8 +28,11 @@ def raw_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bank_txns")
 
 
-def enriched_of(spark: SparkSession, tables_dir: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    return enrich(raw_transactions(spark, tables_dir), cfg)
+def enriched_of(
+    spark: SparkSession, tables_dir: str, cfg: PipelineConfig = DEFAULT_CONFIG, large_flag: bool = False
+) -> DataFrame:
+    """The enriched export; the large-amount flag costs a pass of its own and is added on request."""
+    return enrich(raw_transactions(spark, tables_dir), cfg, large_flag=large_flag)
 
 
 def extract_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,15 +42,24 @@ def extract_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enriched_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row with the 14 enrichment features."""
-    return enriched_of(spark, tables_dir)
+    return enriched_of(spark, tables_dir, large_flag=True)
 
 
 def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successful rows, written partitioned by state, read back."""
-    path = f"{new_run_dir(spark, 'clean_transactions')}/clean_transactions"
-    clean = _clean(spark, tables_dir)
-    writers.write_clean(clean, path)
-    return writers.read_partitioned(spark, path, clean.schema)
+    return written_clean(spark, reports.clean_transactions(enriched_transactions(spark, tables_dir)), "clean_transactions")
+
+
+def written_clean(spark: SparkSession, clean: DataFrame, name: str) -> DataFrame:
+    """Write the clean table in a run folder of the job ``name`` and read it back.
+
+    Its layout needs the range of the customers, so the rows are stored once
+    before they are arranged.
+    """
+    folder = new_run_dir(spark, name)
+    writers.write_table(clean, f"{folder}/rows")
+    writers.write_clean(spark.read.schema(clean.schema).parquet(f"{folder}/rows"), f"{folder}/clean_transactions")
+    return writers.read_partitioned(spark, f"{folder}/clean_transactions", clean.schema)
 
 
 def fraud_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,16 +114,17 @@ def alert_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage counts of one run, all from one snapshot of the input and one enrichment."""
     cfg = DEFAULT_CONFIG
-    enriched = enrich(raw_transactions(spark, tables_dir), cfg)
+    enriched = enriched_of(spark, tables_dir, cfg)
     ok = reports.is_success(cfg)
     return enriched.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(ok).alias("clean_rows"),
         F.count_if(reports.alert_flag(enriched, cfg)).alias("alert_rows"),
-        F.countDistinct(F.when(ok, F.struct(*reports.MONTHLY_KEYS))).alias("monthly_rows"),
+        # The groups are few, the customers are not.
+        F.size(F.collect_set(F.when(ok, F.struct(*reports.MONTHLY_KEYS)))).cast("long").alias("monthly_rows"),
         F.countDistinct(F.when(ok, F.struct("customer_id"))).alias("profile_rows"),
         F.count_if(F.col("is_fraud") == 1).alias("confirmed_fraud"),
-        F.lit(len(enriched.columns)).alias("enriched_columns"),
+        F.lit(len(ENRICHED_COLUMNS)).alias("enriched_columns"),
     )
 
 

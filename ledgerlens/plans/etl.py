@@ -10,24 +10,22 @@ Layout under ``output_dir``::
     monthly_summary/               one CSV with header
     customer_risk_profile/         CSV with header, ordered by risk
 
-The quality verdict stops nothing. Every output is computed from the raw
-table by its own plan, which reads only the columns it needs. Row counts are
-taken from the written files.
+The quality verdict stops nothing. The enriched rows are stored once, so the
+customer's previous amounts are worked out once; every output then reads the
+columns it needs from them. Rows are counted while they are written.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_CONFIG, PipelineConfig
-from ledgerlens.operators import quality, reports
+from ledgerlens.operators import reports
 from ledgerlens.operators.features import enrich
-from ledgerlens.operators.report_text import report_lines
+from ledgerlens.plans.quality import write_quality_outputs
 from ledgerlens.sources import writers
 from ledgerlens.sources.readers import read_transactions, table_path
-from ledgerlens.sources.schema import ENRICHED_COLUMNS
+from ledgerlens.streaming.store import remove_folder
 from ledgerlens.workspace import new_run_dir
 
 RUN_COUNTS_SCHEMA = (
@@ -35,29 +33,6 @@ RUN_COUNTS_SCHEMA = (
 )
 
 
-def write_quality_outputs(raw: DataFrame, path: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> int:
-    """Write the check table, the verdict and the text report; return the raw row count."""
-    report = quality.transaction_quality_report(raw, cfg).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checks = report.repartition(1).sortWithinPartitions("ordinal").drop("ordinal")
-        writers.write_single_csv(checks, f"{path}/checks")
-        verdict = quality.verdict(report)
-        writers.write_single_csv(verdict, f"{path}/verdict")
-        freq = quality.frequency_tables(raw, ["transaction_status", "is_fraud"]).persist()
-        status = freq.filter(F.col("column") == "transaction_status").select("transaction_status", "row_count")
-        fraud = (
-            freq.filter(F.col("column") == "is_fraud")
-            .select("is_fraud", "row_count")
-            .withColumn("is_valid", F.col("is_fraud").isin(*cfg.valid_fraud_flags))
-        )
-        writers.write_text(report_lines(report, status, fraud, verdict), f"{path}/report")
-        freq.unpersist()
-        total = report.agg(F.coalesce(F.max("total_rows"), F.lit(0))).first()[0]
-    finally:
-        report.unpersist()
-    return int(total)
-
-
 def run_pipeline(
     spark: SparkSession,
     input_path: str,
@@ -70,24 +45,21 @@ def run_pipeline(
     raw = read_transactions(spark, input_path, fmt)
     raw_rows = write_quality_outputs(raw, f"{out}/data_quality_report", cfg)
 
+    staging = f"{new_run_dir(spark, 'enriched_rows')}/rows"
     enriched = enrich(raw, cfg)
+    writers.write_table(enriched, staging)
+    enriched = spark.read.schema(enriched.schema).parquet(staging)
     clean = reports.clean_transactions(enriched, cfg)
-    alerts = reports.fraud_alerts(enriched, cfg)
-    writers.write_clean(clean, f"{out}/clean_transactions")
-    writers.write_alerts(alerts, f"{out}/fraud_alerts")
-    monthly = reports.sort_monthly_single(reports.monthly_summary(clean))
-    writers.write_single_csv(monthly, f"{out}/monthly_summary")
     profile = reports.sort_profiles(reports.customer_risk_profile(clean, cfg))
-    writers.write_csv(profile, f"{out}/customer_risk_profile")
-
     row = (
         raw_rows,
-        writers.read_partitioned(spark, f"{out}/clean_transactions", clean.schema).count(),
-        writers.read_partitioned(spark, f"{out}/fraud_alerts", alerts.schema).count(),
-        writers.read_csv(spark, f"{out}/monthly_summary", monthly.schema).count(),
-        writers.read_csv(spark, f"{out}/customer_risk_profile", profile.schema).count(),
-        len(ENRICHED_COLUMNS) + len([c for c in raw.columns if c not in ENRICHED_COLUMNS]),
+        writers.write_clean(clean, f"{out}/clean_transactions"),
+        writers.write_alerts(reports.fraud_alerts(enriched, cfg), f"{out}/fraud_alerts"),
+        writers.write_single_csv(reports.sort_monthly_single(reports.monthly_summary(clean)), f"{out}/monthly_summary"),
+        writers.write_csv(profile, f"{out}/customer_risk_profile"),
+        len(enriched.columns),
     )
+    remove_folder(spark, staging)
     return spark.createDataFrame([row], RUN_COUNTS_SCHEMA)
 
 

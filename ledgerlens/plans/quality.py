@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.config import DEFAULT_CONFIG
+from ledgerlens.config import DEFAULT_CONFIG, PipelineConfig
 from ledgerlens.operators import cleansing, profiling, quality
-from ledgerlens.operators.quality import Rule
+from ledgerlens.operators.quality import REPORT_SCHEMA, Rule
 from ledgerlens.operators.report_text import report_lines
 from ledgerlens.plans.core import raw_transactions
 from ledgerlens.sources import writers
@@ -19,13 +20,35 @@ def _report(df: DataFrame) -> DataFrame:
     return df.orderBy("ordinal").drop("ordinal")
 
 
+def write_quality_outputs(raw: DataFrame, path: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> int:
+    """Write the check table, the verdict and the text report; return the raw row count."""
+    report = quality.transaction_quality_report(raw, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checks = report.repartition(1).sortWithinPartitions("ordinal").drop("ordinal")
+        writers.write_single_csv(checks, f"{path}/checks")
+        verdict = quality.verdict(report)
+        writers.write_single_csv(verdict, f"{path}/verdict")
+        freq = quality.frequency_tables(raw, ["transaction_status", "is_fraud"]).persist()
+        status = freq.filter(F.col("column") == "transaction_status").select("transaction_status", "row_count")
+        fraud = (
+            freq.filter(F.col("column") == "is_fraud")
+            .select("is_fraud", "row_count")
+            .withColumn("is_valid", F.col("is_fraud").isin(*cfg.valid_fraud_flags))
+        )
+        writers.write_text(report_lines(report, status, fraud, verdict), f"{path}/report")
+        freq.unpersist()
+        total = report.agg(F.coalesce(F.max("total_rows"), F.lit(0))).first()[0]
+    finally:
+        report.unpersist()
+    return int(total)
+
+
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per check of the raw export, in report order; also written as a headed CSV."""
-    report = quality.transaction_quality_report(raw_transactions(spark, tables_dir))
-    report = report.repartition(1).sortWithinPartitions("ordinal").drop("ordinal")
+    """Write the whole quality report of the raw export and return its checks, one row each, in report order."""
+    raw = raw_transactions(spark, tables_dir)
     path = new_run_dir(spark, "data_quality_report")
-    writers.write_single_csv(report, path)
-    return writers.read_csv(spark, path, report.schema)
+    write_quality_outputs(raw, path)
+    return writers.read_csv(spark, f"{path}/checks", REPORT_SCHEMA)
 
 
 def data_quality_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made in this run."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """An empty file at ``path``."""
     p, fs = _fs(spark, path)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.features import exact_quantile
 from ledgerlens.plans import core, etl, quality
 from ledgerlens.sources.readers import read_transactions
 from ledgerlens.sources.schema import TRANSACTION_SCHEMA
-from ledgerlens.sources.writers import read_csv, write_csv
+from ledgerlens.sources.writers import read_csv, write_clean, write_csv
 from ledgerlens.streaming.messages import classify
 
 
@@ -67,3 +69,36 @@ def test_feed_times_must_be_text_and_amounts_numbers(spark):
         "seq_no long, partition_id int, ingested_at timestamp, msg_key string, payload string",
     )
     assert [r["reason"] for r in classify(feed).orderBy("seq_no").collect()] == [None, "bad_type", "bad_type"]
+
+
+def test_clean_files_hold_customer_ranges(spark, small_dir, tmp_path):
+    clean = spark.read.parquet(f"{small_dir}/bank_txns.parquet").withColumn("state", F.lit("ST01"))
+    # So small a table would end in one file otherwise.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert write_clean(clean, str(tmp_path / "clean")) == clean.count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ranges = []
+    for f in (tmp_path / "clean").rglob("*.parquet"):
+        group = pq.ParquetFile(f).metadata.row_group(0)
+        at = [c for c in range(group.num_columns) if group.column(c).path_in_schema == "customer_id"][0]
+        ranges.append((group.column(at).statistics.min, group.column(at).statistics.max))
+    ranges.sort()
+    assert len(ranges) > 1 and all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_exact_quantile_by_rank(spark):
+    amounts = [float(i * i % 7919) for i in range(4000)] + [5.0] * 3000
+    values = spark.createDataFrame([(a,) for a in amounts] + [(None,)] * 9, "value double")
+    for q in (0.0001, 0.3, 0.5, 0.95, 1.0):
+        want = sorted(amounts)[max(-(-round(q * 10000) * len(amounts) // 10000), 1) - 1]
+        for most in (10, 1_000_000):
+            assert exact_quantile(values, q, sort_at_most=most) == (want, len(amounts))
+    assert exact_quantile(values.filter("value IS NULL"), 0.95) == (None, 0)
+
+
+def test_profile_and_enrichment_plans(spark, small_dir, capsys):
+    core.profile_of(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Expand" not in plan and "percentile_approx" not in plan
