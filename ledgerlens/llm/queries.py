@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
+    centroids,
     jaccard,
     language,
+    lexical,
     linededup,
     mergedropout,
     packing,
+    pages,
     quality,
     secrets,
     shards,
@@ -132,3 +135,18 @@ def segmented_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
     )
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the embedding vectors, the same on every run."""
+    return centroids.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find training text that gives it away."""
+    return lexical.rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
