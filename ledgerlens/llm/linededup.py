@@ -19,20 +19,27 @@ def _line_hash(line: Column) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, ratio: float, min_pages: int, host_column: str = "source", text_column: str = "text"
+    docs: DataFrame,
+    ratio: float,
+    min_pages: int,
+    host_column: str = "source",
+    text_column: str = "text",
+    page_column: str | None = None,
 ) -> DataFrame:
     """(host, lines): hashes of the lines on more than ``ratio`` of the host's pages, and on ``min_pages`` at least.
 
     Lines are compared without spaces at their ends; blank ones do not count.
     A line counts once a page, and copies of a text count as one page, so that
-    a text does not become boilerplate by being copied. Pages without a host
-    belong to no site.
+    a text does not become boilerplate by being copied. ``page_column`` may name
+    a column whose equal values mark one page, such as a group of near copies;
+    one of its texts then stands for all. Pages without a host belong to no site.
     """
-    pages = docs.select(F.col(host_column).alias("host"), F.col(text_column).alias("text")).filter("host IS NOT NULL")
-    page = (F.col("host"), F.xxhash64("text").alias("page"))
-    totals = pages.select(*page).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    text = F.col(text_column).alias("text")
+    page = F.xxhash64(text_column) if page_column is None else F.col(page_column)
+    pages = docs.select(F.col(host_column).alias("host"), text, page.alias("page")).filter("host IS NOT NULL")
+    totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     filled = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    hashes = pages.select(*page, F.array_distinct(F.transform(filled, _line_hash)).alias("lines"))
+    hashes = pages.select("host", "page", F.array_distinct(F.transform(filled, _line_hash)).alias("lines"))
     lines = hashes.dropDuplicates(["host", "page"]).select("host", F.explode("lines").alias("line"))
     counts = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages)
     return (
@@ -44,14 +51,19 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    docs: DataFrame, ratio: float = 0.05, min_pages: int = 5, host_column: str = "source", text_column: str = "text"
+    docs: DataFrame,
+    ratio: float = 0.05,
+    min_pages: int = 5,
+    host_column: str = "source",
+    text_column: str = "text",
+    page_column: str | None = None,
 ) -> DataFrame:
-    """The same rows and columns, without boilerplate lines, plus ``dropped_lines``.
+    """The same rows and columns, without boilerplate lines, plus ``dropped_lines``, which replaces a column of that name.
 
     Null texts stay null, and pages without a host keep all lines. A page made
     of boilerplate alone becomes an empty text.
     """
-    found = staged(boilerplate_lines(docs, ratio, min_pages, host_column, text_column), "boilerplate-lines")
+    found = staged(boilerplate_lines(docs, ratio, min_pages, host_column, text_column, page_column), "boilerplate-lines")
     found = found.select(F.col("host").alias("__host"), F.col("lines").alias("__lines"))
     joined = docs.join(found, F.col(host_column) == F.col("__host"), "left")
     lines = F.split(text_column, "\n")

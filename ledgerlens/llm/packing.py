@@ -167,6 +167,7 @@ def pack_documents(
                         yield leave()
         if pieces:
             yield leave()
+        table.release()
 
     types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
     schema = pa.schema(list(zip(("doc_id", "piece", "start", "length", "part", "nth", "ids"), types)))

@@ -251,4 +251,4 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     paths = staged(winning_paths(pages), "host-paths")
     keyed = pages.select("page_id", "url", "html", host_of().alias("host"))
-    return keyed.join(light(paths), on="host", how="left").select("page_id", "url", "html", "paths").mapInArrow(_read_again, TEXT)
+    return keyed.join(light(paths, array="paths"), on="host", how="left").select("page_id", "url", "html", "paths").mapInArrow(_read_again, TEXT)

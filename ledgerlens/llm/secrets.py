@@ -3,8 +3,10 @@
 Patterns give candidate spans. The hash of each candidate's value is counted
 over the whole corpus by distinct documents and distinct owners: a value that
 several owners publish, or that stands in many different documents, is a widely
-copied example; one that a single owner uses in a few places looks live. Random-looking strings without a known form become findings
-only when they are owner-specific. Secret values themselves are never stored.
+copied example; one that a single owner uses in a few places looks live, provided that it looks
+like a credential at all: words and code beside "password" do not. Random-looking
+strings without a known form become findings only when they are owner-specific.
+Secret values themselves are never stored.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ BASE_KINDS = (
 OPAQUE = ("opaque", r"[A-Za-z0-9+/_-]{24,}", 0, 24)
 KINDS = (*BASE_KINDS, OPAQUE)
 MASK = "[SECRET]"
+# Access keys have a form of their own; any other live value mixes letters and digits.
+_LIVE_LOOKING = "(?s)(?=.*[0-9])(?=.*[A-Za-z])"
 
 
 def _hits(text: Column, number: int) -> Column:
@@ -49,8 +53,9 @@ def _hits(text: Column, number: int) -> Column:
         F.transform(values, lambda x: F.length(x)).alias("value_size"),
         F.transform(values, lambda x: F.xxhash64(F.lit("secret"), x)).alias("value"),
         looks.alias("counts"),
+        F.transform(values, lambda v: F.lit(True) if number == 1 else v.rlike(_LIVE_LOOKING)).alias("shaped"),
     )
-    return F.transform(
+    found = F.transform(
         zipped,
         lambda x, i: F.struct(
             F.lit(number).alias("kind"),
@@ -60,8 +65,11 @@ def _hits(text: Column, number: int) -> Column:
             x["value_size"].alias("value_size"),
             x["value"].alias("value"),
             x["counts"].alias("counts"),
+            x["shaped"].alias("shaped"),
         ),
     )
+    # Few texts have a match; the others are searched once.
+    return F.when(text.rlike(pattern), found)
 
 
 def candidate_spans(docs: DataFrame, id_column: str, text_column: str, owner_column: str) -> DataFrame:
@@ -72,7 +80,7 @@ def candidate_spans(docs: DataFrame, id_column: str, text_column: str, owner_col
         F.xxhash64(text).alias("text_hash"),
         F.col(owner_column).cast("string").alias("owner"),
         F.monotonically_increasing_id().alias("row"),
-        F.concat(*[_hits(text, k) for k in range(len(KINDS))]).alias("hits"),
+        F.flatten(F.array_compact(F.array(*[_hits(text, k) for k in range(len(KINDS))]))).alias("hits"),
     )
     hits = rows.select("id", "text_hash", "owner", "row", F.inline("hits"))
     so_far = Window.partitionBy("row", "kind").orderBy("nth")
@@ -86,6 +94,7 @@ def candidate_spans(docs: DataFrame, id_column: str, text_column: str, owner_col
         "end",
         (F.col("end") - F.col("value_size")).alias("value_start"),
         "value",
+        "shaped",
     )
 
 
@@ -116,14 +125,16 @@ def find_secrets(
     """Every row of ``docs`` with ``secrets``, its spans in order of start and kind.
 
     A span has ``start``, ``kind`` (its place in ``KINDS``), ``end``,
-    ``value_start`` and ``live``: false if ``example_owners`` or more owners
-    use the same value, or ``example_documents`` or more different documents
-    hold it. Spans of known kinds are always listed; opaque strings
-    only if live. Null and empty texts have an empty list. Repeated rows are
-    each returned with their spans.
+    ``value_start`` and ``live``: false if the value is a word or otherwise
+    does not look like a credential, if ``example_owners`` or more owners use
+    it, or if ``example_documents`` or more different documents hold it. Spans
+    of known kinds are always listed; opaque strings only if live. Null and
+    empty texts have an empty list. Repeated rows are each returned with their
+    spans. An input column named ``secrets`` is replaced.
     """
+    docs = docs.drop("secrets")
     candidates = staged(candidate_spans(docs, id_column, text_column, owner_column), "secret-candidates")
-    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_documents)
+    live = F.col("shaped") & (F.col("owners") < example_owners) & (F.col("repositories") < example_documents)
     spans = (
         candidates.join(owner_frequency(candidates), on="value")
         .filter(live | (F.col("kind") < len(BASE_KINDS)))
@@ -139,7 +150,7 @@ def find_secrets(
     none = F.array().cast(spans.schema["secrets"].dataType)
     return (
         docs.withColumn("__own_hash", F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))))
-        .join(light(spans), same, "left")
+        .join(light(spans, array="secrets"), same, "left")
         .withColumn("secrets", F.coalesce("secrets", none))
         .drop("__id", "__text_hash", "__own_hash")
     )

@@ -20,7 +20,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from ledgerlens.llm.textbytes import hash_spans, mix, ranges, text_slices
+from ledgerlens.llm.textbytes import hand_back_memory, hash_spans, mix, ranges, text_slices
 
 # Split pattern of the byte-level vocabulary.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,6 +48,11 @@ class SpanTable:
         self.special = re.compile(b"|".join(longest_first)) if longest_first else None
         self._clear()
 
+    def release(self) -> None:
+        """Forget all spans at the end of a task, since the worker may go on with other work."""
+        self._clear()
+        hand_back_memory()
+
     def _clear(self) -> None:
         self.keys = np.zeros(1 << self.bits, dtype=np.uint64)
         self.entry = np.zeros(1 << self.bits, dtype=np.int32)

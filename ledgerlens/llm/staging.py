@@ -19,12 +19,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def light(table: DataFrame, rows: int = 1_000_000) -> DataFrame:
+def light(table: DataFrame, rows: int = 1_000_000, array: str | None = None) -> DataFrame:
     """Mark a staged table of narrow rows for broadcasting, if it has at most ``rows`` of them.
 
-    Beyond that it is returned as it is, and a join with it shuffles both sides.
+    If a column holds arrays, name it: their elements then count instead of the
+    rows. Beyond the limit the table is returned as it is, and a join with it
+    shuffles both sides.
     """
-    return F.broadcast(table) if table.count() <= rows else table
+    size = F.count(F.lit(1)) if array is None else F.sum(F.size(array) + 1)
+    return F.broadcast(table) if (table.agg(size).first()[0] or 0) <= rows else table
 
 
 def bounded_sample(docs: DataFrame, candidates: DataFrame, value: str, rows: int) -> list[Row]:

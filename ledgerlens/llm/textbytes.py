@@ -1,19 +1,20 @@
 """Byte-level helpers that turn Arrow batches of texts into words, spans and hashes.
 
-Everything works on whole texts in slices of a few megabytes, so the memory a
+Everything works on whole texts in slices of about a megabyte, so the memory a
 task needs does not depend on how many texts a batch holds. Hashes are 64 bits
 wide; two different words share one with a chance of about 5e-20.
 """
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _PAD = 8
 _K1 = np.uint64(0x9E3779B97F4A7C15)
 _K2 = np.uint64(0xD6E8FEB86659FD93)
@@ -31,6 +32,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _S)
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the machine: Spark reuses its Python workers, and their C library would keep it."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(
     texts: pa.Array, prefix: bytes = b"", size: int = SLICE_BYTES
 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -52,6 +60,7 @@ def text_slices(
         data = np.frombuffer(prefix + joined + b"\n" + bytes(_PAD), dtype=np.uint8)
         yield lo, hi, data, np.concatenate([[0], ends[lo:hi] - base])
         lo = hi
+    hand_back_memory()
 
 
 def words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

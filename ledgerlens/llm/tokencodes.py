@@ -140,6 +140,7 @@ def write_token_codes(
                     written, held, doc_ids, parts = written + held, 0, [], []
         if parts:
             yield block()
+        table.release()
 
     ordered = docs.select(id_column, text_column).repartitionByRange(id_column).sortWithinPartitions(id_column)
     ordered.mapInArrow(encode, BLOCKS).write.option("compression", "zstd").parquet(path)

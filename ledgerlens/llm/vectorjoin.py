@@ -29,8 +29,8 @@ MAX_PIVOTS = 4096
 _ROUTED = "label long, cell int, home boolean, rep long, copies long, unit array<double>"
 
 
-def _pivots(reps: DataFrame, cell_size: int) -> dict[int, np.ndarray]:
-    """Unit pivots by label: about one vector in ``cell_size``, ``MAX_PIVOTS`` in all at most."""
+def _pivots(reps: DataFrame, cell_size: int) -> dict[tuple[int, int], np.ndarray]:
+    """Unit pivots by label and length: about one vector in ``cell_size``, ``MAX_PIVOTS`` in all at most."""
     n = reps.count()
     share = min(1 / cell_size, MAX_PIVOTS / 2 / max(n, 1))
     picked = (
@@ -39,22 +39,22 @@ def _pivots(reps: DataFrame, cell_size: int) -> dict[int, np.ndarray]:
         .limit(MAX_PIVOTS)
         .collect()
     )
-    by_label: dict[int, list] = {}
+    by_label: dict[tuple[int, int], list] = {}
     for row in picked:
         vector = np.array(row["vector"], dtype=np.float64)
-        by_label.setdefault(row["label"], []).append(vector / np.linalg.norm(vector))
-    return {label: np.stack(vectors) for label, vectors in by_label.items()}
+        by_label.setdefault((row["label"], len(vector)), []).append(vector / np.linalg.norm(vector))
+    return {kind: np.stack(vectors) for kind, vectors in by_label.items()}
 
 
-def _route(reps: DataFrame, pivots: dict[int, np.ndarray], reach: float) -> DataFrame:
+def _route(reps: DataFrame, pivots: dict[tuple[int, int], np.ndarray], reach: float) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
             for label, rep, copies, vector in zip(*(c.to_pylist() for c in batch.columns)):
                 unit = np.array(vector, dtype=np.float64)
                 unit /= np.linalg.norm(unit)
-                own = pivots.get(label)
-                if own is None or own.shape[1] != len(unit):
+                own = pivots.get((label, len(unit)))
+                if own is None:
                     out.append((label, -1, True, rep, copies, unit))
                     continue
                 far = np.sqrt(np.maximum(2 - 2 * (own @ unit), 0))
@@ -121,7 +121,8 @@ def link_vectors(
     the smallest id reachable by links, and a vector is kept if that is its
     own. Vectors without a label, and those that are null, empty or zero or
     hold null or non-finite components, link with nothing. Vectors of
-    different lengths never link. Ids must be unique; other columns are ignored.
+    different lengths never link. Rows that repeat an id with its vector count as
+    one vector and are each returned. Other columns are ignored.
     """
     rows = vectors.select(
         F.col(id_column).alias("vec_id"),
@@ -134,7 +135,7 @@ def link_vectors(
     )
     valid = rows.filter(usable)
     reps = staged(
-        valid.groupBy("label", "vector").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")),
+        valid.groupBy("label", "vector", "vec_id").agg(F.lit(1)).groupBy("label", "vector").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies")),
         "vector-classes",
     )
     # On unit vectors a cosine c is a distance of sqrt(2 - 2c).

@@ -70,6 +70,17 @@ def test_examples_of_one_hot_source_are_not_live(spark):
     assert found == {i: [(1, i >= 50)] for i in range(100)}
 
 
+def test_words_and_code_are_not_live(spark):
+    # Credentials made up for the test.
+    texts = ["password = required and token: settings.token", "password = hunter2x", "secret: " + "AKIA" + "ABCDEFGHIJKLMNOP"]
+    rows = [(i, t, "one", "clash") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, secrets string")
+    found = secrets.find_secrets(docs)
+    assert {r["doc_id"]: [s["live"] for s in r["secrets"]] for r in found.collect()} == {0: [False] * 2, 1: [True], 2: [False, True]}
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(found).collect()}
+    assert masked == {0: texts[0], 1: f"password = {secrets.MASK}", 2: f"secret: {secrets.MASK}"}
+
+
 def test_opaque_strings_count_only_for_one_owner(spark):
     # Credentials made up for the test.
     rows = [(i, "see " + "aB3x" * 8, f"owner{i}") for i in range(4)] + [(7, "see " + "zQ8w" * 8, "owner1")]

@@ -148,6 +148,13 @@ def test_vector_links_equal_all_pairs(spark, cell_size, block):
     assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got)
 
 
+def test_mixed_lengths_and_repeated_vectors(spark):
+    rows = [(i, [1.0, i / 1000] if i % 2 else [1.0, 0.0, i / 1000], 7) for i in range(200)] + [(500, [0.0, 1.0], 7)] * 3
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = [tuple(r) for r in vectorjoin.link_vectors(table, cell_size=4).collect()]
+    assert sorted(got) == [(i, 99, i % 2, i < 2) for i in range(200)] + [(500, 0, 500, True)] * 3
+
+
 def test_no_vectors(spark):
     assert vectorjoin.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
@@ -223,3 +230,20 @@ def test_similar_documents_are_removed_by_id_and_text(spark, mid_dir):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_similar(spark, docs, mid_dir).collect()
     assert sorted(kept, key=lambda r: r["doc_id"]) == [(1, copied), (2, own), (4, prose(23, 200)), (5, None), (6, "")]
+
+
+def test_pipeline_keeps_one_of_many_near_copies(spark):
+    def lines(seed):
+        return [" ".join(prose(seed + k, 12).split()) for k in range(12)]
+
+    bodies = {i: lines(100 * i) for i in range(90)}
+    for i in range(10):
+        bodies[1000 + i] = lines(70_000)
+        bodies[1000 + i][i + 1] += " changed"
+    rows = [(i, "\n".join([*body, "Site footer"]), "en", "host", 1, "x") for i, body in bodies.items()]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, dropped_lines string")
+    cleaned = corpus_pipeline.drop_site_boilerplate(spark, table, "")
+    assert cleaned.columns == table.columns
+    assert {r["doc_id"]: r["text"].split("\n") for r in cleaned.collect()} == bodies
+    left = {r["doc_id"] for r in corpus_pipeline.keep_one_of_similar(spark, cleaned, "").collect()}
+    assert left == set(range(90)) | {1000}
