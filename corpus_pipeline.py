@@ -16,11 +16,17 @@ from ledgerlens.llm.queries import LABELLED_CHARS, LABELLED_ROWS
 from ledgerlens.llm.staging import light, staged
 
 
-def _like(result: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with the character count brought up to date."""
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each row as one column beside what the operators read, so that no column of ``docs`` clashes with theirs."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "text")
+
+
+def _with_new_text(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with their new text, and the character count brought up to date."""
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        result = result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return result.select(docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return result.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,9 +38,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that their source repeats; those with nothing left go."""
-    cleaned = linededup.drop_boilerplate(docs)
-    return _like(cleaned.filter((F.col("dropped_lines") == 0) | (F.trim("text") != "")), docs)
+    """Documents without the lines that their source repeats; those with nothing left go.
+
+    Near copies of a text count as one page, so that they do not make its lines
+    boilerplate before the next stage picks the one to keep.
+    """
+    keyed = _whole(docs).withColumn("key", F.xxhash64("doc_id", "text"))
+    groups = jaccard.join_similar(keyed, width=5, percent=80, id_column="key").filter("doc_id <> component_id")
+    groups = staged(groups.select(F.col("doc_id").alias("key"), F.col("component_id").alias("first")).distinct(), "near-copies")
+    pages = keyed.join(light(groups), on="key", how="left").withColumn("page", F.coalesce("first", "key"))
+    cleaned = linededup.drop_boilerplate(pages, page_column="page")
+    return _with_new_text(cleaned.filter((F.col("dropped_lines") == 0) | (F.trim("text") != "")), docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +73,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials that look live masked."""
-    return _like(secrets.mask_secrets(secrets.find_secrets(docs)), docs)
+    return _with_new_text(secrets.mask_secrets(secrets.find_secrets(_whole(docs))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
