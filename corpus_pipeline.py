@@ -40,11 +40,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that their source repeats; those with nothing left go.
 
-    Near copies of a text count as one page, so that they do not make its lines
-    boilerplate before the next stage picks the one to keep.
+    Near copies that share a frequent line count as one page, so that they do not
+    make their lines boilerplate before the next stage picks the one to keep.
     """
     keyed = _whole(docs).withColumn("key", F.xxhash64("doc_id", "text"))
-    groups = jaccard.join_similar(keyed, width=5, percent=80, id_column="key").filter("doc_id <> component_id")
+    # Only texts with a frequent line can be part of the question.
+    frequent = linededup.drop_boilerplate(keyed).filter("dropped_lines > 0").select("key", F.col("row.text").alias("text"))
+    groups = jaccard.join_similar(frequent, width=5, percent=80, id_column="key").filter("doc_id <> component_id")
     groups = staged(groups.select(F.col("doc_id").alias("key"), F.col("component_id").alias("first")).distinct(), "near-copies")
     pages = keyed.join(light(groups), on="key", how="left").withColumn("page", F.coalesce("first", "key"))
     cleaned = linededup.drop_boilerplate(pages, page_column="page")
