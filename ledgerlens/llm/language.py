@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.staging import bounded_sample
@@ -87,9 +87,10 @@ def train(texts: list[str], languages: list[str], passes: int = 4, seed: int = 7
     windows, target = [], []
     for lo, _, data, starts in text_slices(pa.array(texts, pa.string())):
         w, text_of, length = cut_windows(data, starts)
-        # A few windows a text are enough; long texts would outweigh the others.
-        nth = np.arange(len(text_of)) - np.searchsorted(text_of, text_of)
-        few = (nth < 3) & (length > 0)
+        # A few windows a text are enough, since long texts would outweigh the others: its first, middle and last.
+        first, last = np.searchsorted(text_of, text_of), np.searchsorted(text_of, text_of, side="right") - 1
+        place = np.arange(len(text_of))
+        few = ((place == first) | (place == (first + last) // 2) | (place == last)) & (length > 0)
         windows.append(w[few])
         target.append(target_of[lo + text_of[few]])
     windows, target = np.concatenate(windows), np.concatenate(target)
@@ -144,9 +145,15 @@ def train(texts: list[str], languages: list[str], passes: int = 4, seed: int = 7
 
 
 def training_sample(docs: DataFrame, usable: Column, rows: int, max_chars: int) -> tuple[list[str], list[str]]:
-    """At most ``rows`` texts of up to ``max_chars`` characters with their languages, chosen by a hash of their id."""
+    """At most ``rows`` texts of up to ``max_chars`` characters with their languages, chosen by a hash of their id.
+
+    Each language has an equal share of the rows, so that a rare one is learned from all that it has.
+    """
     short = docs.filter(usable & F.col("lang").isNotNull() & (F.length("text") <= max_chars))
-    picked = bounded_sample(short, short.select("doc_id", "lang"), "lang", rows)
+    share = -(-rows // max(short.select("lang").distinct().count(), 1))
+    in_language = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    drawn = short.select("doc_id", "lang", F.row_number().over(in_language).alias("nth")).filter(F.col("nth") <= share)
+    picked = bounded_sample(short, drawn.select("doc_id", "lang"), "lang", rows)
     return [r["text"] for r in picked], [r["lang"] for r in picked]
 
 

@@ -154,6 +154,13 @@ def test_language_is_right_on_held_out_documents(spark):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_rare_languages_are_sampled(spark):
+    rows = [(i, prose(i, 5), "rare" if i % 500 == 0 else "common") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    drawn = language.training_sample(docs, F.lit(True), 40, 1000)[1]
+    assert drawn.count("rare") == 4 and drawn.count("common") == 20
+
+
 def test_language_of_odd_rows(odd_docs, odd_texts, no_docs):
     model = language.train([prose(1, 200), "это просто текст " * 30], ["en", "ru"])
     rows = {r["doc_id"]: r for r in language.predict_language(odd_docs, model).collect()}
