@@ -32,12 +32,6 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """An empty file at ``path``."""
-    p, fs = _fs(spark, path)
-    fs.create(p).close()
-
-
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     p, fs = _fs(spark, path)
     out = fs.create(p, True)

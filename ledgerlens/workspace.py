@@ -10,12 +10,10 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from ledgerlens.streaming.store import create_marker, input_files, path_exists, read_small_file, write_small_file
+from ledgerlens.streaming.store import input_files, path_exists, read_small_file, write_small_file
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -70,18 +68,3 @@ def input_store(spark: SparkSession, name: str, input_path: str) -> str:
     if files.keys() - known.keys():
         write_small_file(spark, f"{root}/store-{number}/input-files.json", json.dumps(known | files))
     return f"{root}/store-{number}"
-
-
-@contextmanager
-def resumable_run(spark: SparkSession, name: str, input_path: str) -> Iterator[str]:
-    """The folder of a job's run over an input: that of a stopped run if there is one, else a fresh one.
-
-    A run counts as stopped until the block ends without an error. Runs of one
-    job over one input must not overlap.
-    """
-    root = input_dir(spark, name, input_path)
-    number = 1
-    while path_exists(spark, f"{root}/run-{number}/_FINISHED"):
-        number += 1
-    yield f"{root}/run-{number}"
-    create_marker(spark, f"{root}/run-{number}/_FINISHED")
