@@ -4,9 +4,9 @@ Vectors count as linked when their labels are equal and their cosine reaches a
 threshold, which on unit vectors is a largest distance. A sample of vectors
 serves as pivots. Every vector lives in the cell of its nearest pivot, and by
 the triangle inequality it can be near a vector of another cell only if that
-cell's pivot is at most twice the range farther away than its own; into those
-cells it is copied. Each cell then finds all neighbours of its own vectors
-without looking anywhere else.
+cell's pivot is at most twice the range farther away than its own. Of two such
+cells one hosts copies of the other's vectors, so each pair meets exactly once;
+a cell compares its own vectors with each other and with its guests.
 
 Equal vectors are compared once, with their number as weight. Large cells are
 compared block by block, and a block reports counts and a spanning forest of
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from ledgerlens.llm.staging import staged
 from ledgerlens.operators.graph import connected_components
 
 MAX_PIVOTS = 4096
+_STRIP = 512
 _ROUTED = "label long, cell int, home boolean, rep long, copies long, unit array<double>"
 
 
@@ -46,6 +48,11 @@ def _pivots(reps: DataFrame, cell_size: int) -> dict[tuple[int, int], np.ndarray
     return {kind: np.stack(vectors) for kind, vectors in by_label.items()}
 
 
+def _hosts(cells: np.ndarray, home: int) -> np.ndarray:
+    """Which cells take in the vectors of ``home``: of two cells always exactly one hosts the other's, and ``home`` its own."""
+    return (cells == home) | ((cells < home) == ((cells + home) % 2 == 0))
+
+
 def _route(reps: DataFrame, pivots: dict[tuple[int, int], np.ndarray], reach: float) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,7 +66,7 @@ def _route(reps: DataFrame, pivots: dict[tuple[int, int], np.ndarray], reach: fl
                     continue
                 far = np.sqrt(np.maximum(2 - 2 * (own @ unit), 0))
                 home = int(far.argmin())
-                for cell in np.flatnonzero(far <= far[home] + 2 * reach + 1e-9).tolist():
+                for cell in np.flatnonzero((far <= far[home] + 2 * reach + 1e-9) & _hosts(np.arange(len(far)), home)).tolist():
                     out.append((label, cell, cell == home, rep, copies, unit))
             for at in range(0, len(out), 8192):
                 label, cell, home, rep, copies, unit = zip(*out[at : at + 8192])
@@ -80,32 +87,52 @@ def _route(reps: DataFrame, pivots: dict[tuple[int, int], np.ndarray], reach: fl
 
 def _compare(cosine: float):
     def compare(table: pa.Table) -> pa.Table:
-        home = table.column("side").to_numpy() == 0
+        side = table.column("side").to_numpy()
+        within = table.column("h")[0] == table.column("g")[0]
         rep, copies = table.column("rep").to_numpy(), table.column("copies").to_numpy()
-        sizes = np.array([len(u) for u in table.column("unit").to_pylist()])
+        sizes = pc.list_value_length(table.column("unit")).to_numpy()
+        flat = table.column("unit").combine_chunks().flatten().to_numpy()
         links = np.zeros(len(rep), dtype=np.int64)
         root = rep.copy()
-        flat = table.column("unit").combine_chunks().flatten().to_numpy()
         for size in np.unique(sizes):
             some = sizes == size
             unit = flat[np.repeat(some, sizes)].reshape(-1, size)
-            a, b = np.flatnonzero(some & home), np.flatnonzero(some & ~home)
             where = np.cumsum(some) - 1
-            near = unit[where[a]] @ unit[where[b]].T >= cosine
-            near[rep[a][:, None] == rep[b][None, :]] = False
-            links[a] = near @ copies[b]
-            # The smallest id within reach spreads until it is the same all over a component.
-            while True:
-                low = np.minimum(root[a], np.where(near, root[b], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max))
-                back = np.minimum(root[b], np.where(near, low[:, None], np.iinfo(np.int64).max).min(axis=0, initial=np.iinfo(np.int64).max))
-                if (low == root[a]).all() and (back == root[b]).all():
-                    break
-                root[a], root[b] = low, back
-        return pa.table({"rep": rep, "links": links, "root": root})
+            a = np.flatnonzero(some & (side == 0))
+            b = a if within else np.flatnonzero(some & (side == 1))
+            near = np.zeros((len(a), len(b)), dtype=bool)
+            for at in range(0, len(a), _STRIP):
+                near[at : at + _STRIP] = unit[where[a[at : at + _STRIP]]] @ unit[where[b]].T >= cosine
+            if within:
+                np.fill_diagonal(near, False)
+            linked_a, linked_b = near.any(axis=1), near.any(axis=0)
+            near, a, b = near[linked_a][:, linked_b], a[linked_a], b[linked_b]
+            for at in range(0, len(a), _STRIP):
+                strip, some_a = near[at : at + _STRIP], a[at : at + _STRIP]
+                links[some_a] += strip @ copies[b]
+                if not within:
+                    links[b] += copies[some_a] @ strip
+            _spread_least(near, a, b, root)
+        found = links > 0
+        return pa.table({"rep": rep[found], "links": links[found], "root": root[found]})
 
     return compare
 
 
+def _spread_least(near: np.ndarray, a: np.ndarray, b: np.ndarray, root: np.ndarray) -> None:
+    """Pass the smallest id along the links between ``a`` and ``b`` until it is the same all over a component."""
+    top = np.iinfo(np.int64).max
+    changed = len(a) > 0
+    while changed:
+        before = root.copy()
+        for at in range(0, len(a), _STRIP):
+            strip, some = near[at : at + _STRIP], a[at : at + _STRIP]
+            low = np.minimum(root[some], np.where(strip, root[b], top).min(axis=1))
+            root[some] = low
+            root[b] = np.minimum(root[b], np.where(strip, low[:, None], top).min(axis=0))
+        changed = (root != before).any()
+
+
 def link_vectors(
     vectors: DataFrame,
     cosine: float = 0.93,
@@ -113,7 +140,7 @@ def link_vectors(
     vector_column: str = "embedding",
     label_column: str = "label",
     cell_size: int = 8192,
-    block: int = 2048,
+    block: int = 4096,
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every vector.
 
@@ -142,29 +169,36 @@ def link_vectors(
     reach = float(np.sqrt(2 - 2 * cosine))
     routed = staged(_route(reps, _pivots(reps, cell_size), reach), "vector-cells")
     counts = routed.groupBy("label", "cell").agg(
-        F.ceil(F.sum(F.col("home").cast("int")) / block).cast("int").alias("home_blocks"),
-        F.ceil(F.count(F.lit(1)) / block).cast("int").alias("all_blocks"),
+        F.ceil(F.sum(F.col("home").cast("int")) / block).cast("int").alias("homes"),
+        F.ceil(F.sum((~F.col("home")).cast("int")) / block).cast("int").alias("guests"),
     )
-    sized = routed.join(counts, on=["label", "cell"])
+    # A cell's blocks are numbered, those of its own vectors first; each of these meets itself and all later blocks.
+    sized = routed.join(counts.filter("homes > 0"), on=["label", "cell"])
     spread = F.xxhash64("rep")
-    values = ["label", "cell", "rep", "copies", "unit"]
-    homes = sized.filter("home").select(
-        *values,
-        F.lit(0).alias("side"),
-        F.pmod(spread, "home_blocks").cast("int").alias("h"),
-        F.explode(F.sequence(F.lit(0), F.col("all_blocks") - 1)).alias("g"),
+    guest = F.col("homes") + F.pmod(spread, F.greatest("guests", F.lit(1)))
+    blocks = sized.select(
+        "label",
+        "cell",
+        "rep",
+        "copies",
+        "unit",
+        F.when(F.col("home"), F.pmod(spread, "homes")).otherwise(guest).cast("int").alias("own"),
+        F.explode(
+            F.sequence(F.lit(0), F.col("homes") - 1 + F.when(F.col("home"), F.col("guests")).otherwise(0))
+        ).alias("other"),
     )
-    guests = sized.filter("home_blocks > 0").select(
-        *values,
-        F.lit(1).alias("side"),
-        F.explode(F.sequence(F.lit(0), F.col("home_blocks") - 1)).alias("h"),
-        F.pmod(spread, "all_blocks").cast("int").alias("g"),
+    met = blocks.select(
+        "label",
+        "cell",
+        F.least("own", "other").alias("h"),
+        F.greatest("own", "other").alias("g"),
+        (F.col("other") < F.col("own")).cast("int").alias("side"),
+        "rep",
+        "copies",
+        "unit",
     )
     found = staged(
-        homes.unionByName(guests)
-        .groupBy("label", "cell", "h", "g")
-        .applyInArrow(_compare(cosine), "rep long, links long, root long")
-        .filter("links > 0 OR root <> rep"),
+        met.groupBy("label", "cell", "h", "g").applyInArrow(_compare(cosine), "rep long, links long, root long"),
         "vector-links",
     )
     one_way = found.filter("root <> rep").select(F.col("rep").alias("src"), F.col("root").alias("dst"))
