@@ -228,7 +228,9 @@ class Encoder:
             if len(text) == 1 and text != _SPACE:
                 self.symbol[ord(text)] = i
         self.symbol[ord(" ")] = self.pieces.symbols.get(_SPACE, ord(" ") + (1 << 24))
-        self.table = SpanTable(self._segment, bits=21)
+        # Segmentations with skips are many and rare; in a table of their own they do not displace the common ones.
+        self.whole = SpanTable(self._segment, bits=20)
+        self.skipping = SpanTable(self._segment, bits=21)
 
     def _segment(self, chunks: list[tuple[bytes, int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """For each chunk, key and its first skips: how many candidates came up, and then the ids.
@@ -312,7 +314,8 @@ class Encoder:
                 i = left[at]
                 return [(raw[a:b], k, s) for a, b, k, s in zip(begin[i].tolist(), end[i].tolist(), own[i].tolist(), skips[at])]
 
-            size, ids = self.table.ids(keys, chunk)
+            table = self.skipping if skips.shape[1] else self.whole
+            size, ids = table.ids(keys, chunk)
             head = np.cumsum(size) - size
             skip = after + skip_gaps(own[left], skips.shape[1], self.dropout.rate)
             more = skip < ids[head]
