@@ -53,12 +53,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.find_secrets(_documents(spark, folder))
     kinds = {k[0]: n for n, k in enumerate(secrets.BASE_KINDS)}
     base = F.filter("secrets", lambda s: s["kind"] < len(kinds))
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
         "doc_id",
-        *[
-            F.size(F.filter("secrets", lambda s, n=n: s["kind"] == n)).cast("long").alias(f"n_{name}")
-            for name, n in kinds.items()
-        ],
+        *[count(n).alias(f"n_{name}") for name, n in kinds.items()],
         F.sha2(secrets.span_text(base).cast("binary"), 256).alias("base_sha256"),
         secrets.span_text(F.col("secrets")).alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),

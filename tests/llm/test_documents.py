@@ -95,6 +95,17 @@ def test_secrets_of_odd_rows(odd_docs, no_docs, odd_texts):
     assert secrets.mask_secrets(secrets.find_secrets(no_docs)).count() == 0
 
 
+def test_counts_per_kind(spark, tmp_path):
+    # Credentials made up for the test.
+    access, digest = "AKIA" + "Q7" * 8, "deadbeef" * 3
+    texts = [f"{access} {access} {digest}", f"{digest} token=hunter22 {digest} {digest}", "token=hunter22", None]
+    docs = spark.createDataFrame([(i, t, "one") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_secrets(spark, str(tmp_path)).collect()
+    counts = {r["doc_id"]: (r["n_assign"], r["n_access"], r["n_hex"]) for r in found}
+    assert counts == {0: (0, 2, 1), 1: (1, 0, 3), 2: (1, 0, 0), 3: (0, 0, 0)}
+
+
 def test_span_digest(spark):
     spans = "array<struct<start:long,kind:int,end:long>>"
     row = spark.sql(f"SELECT from_json('[{{\"start\":3,\"kind\":0,\"end\":9}},{{\"start\":5,\"kind\":2,\"end\":8}}]', '{spans}') s")
