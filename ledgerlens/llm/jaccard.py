@@ -210,6 +210,20 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
+def _contracted(spokes: DataFrame) -> DataFrame:
+    """Fewer links with the same components, from links that each lead to a smaller ``dst``.
+
+    A set keeps one link, to the least of its neighbours, and the others are
+    linked with that one. Near copies share their neighbours, so of the many
+    links that a large group of them has, about one a set is left.
+    """
+    least = F.min("dst").over(Window.partitionBy("src"))
+    ends = spokes.select("src", "dst", least.alias("least"))
+    own = ends.filter(F.col("dst") == F.col("least")).select("src", "dst")
+    others = ends.filter(F.col("dst") > F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    return own.unionByName(others).distinct()
+
+
 def _components(links: DataFrame) -> DataFrame:
     edges = _both_ways(links)
     return connected_components(edges.select(F.col("src").alias("id")).distinct(), edges)
@@ -277,7 +291,8 @@ def join_similar(
     # A running first value passes over a content's sets in order and never holds them together.
     so_far = Window.partitionBy("content").orderBy("set_id").rowsBetween(Window.unboundedPreceding, 0)
     spokes = shown.select(F.col("set_id").alias("src"), F.first("set_id").over(so_far).alias("dst"))
-    families = _components(staged(spokes.filter("src <> dst").distinct(), "shared-contents"))
+    shared = staged(spokes.filter("src <> dst").distinct(), "shared-contents")
+    families = _components(staged(_contracted(shared), "shared-contents-contracted"))
 
     one = described.filter("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")

@@ -80,6 +80,17 @@ def test_similar_texts_equal_all_pairs(spark, width, percent, leaf):
     assert len(rows) == len(texts)
 
 
+def test_many_near_copies_leave_few_links(spark):
+    rng = random.Random(4)
+    # Made-up sets: each of 300 near copies shares 20 of 40 contents with the others, and a second group is apart.
+    shown = {c: sorted(i for i in range(1, 301) if rng.random() < 0.5) for c in range(40)}
+    spokes = {(i, members[0]) for members in shown.values() for i in members[1:]} | {(1002, 1001), (1003, 1002)}
+    left = jaccard._contracted(spark.createDataFrame(sorted(spokes), "src long, dst long")).collect()
+    ids = {i for link in spokes for i in link}
+    assert _least_reachable(ids, left) == _least_reachable(ids, spokes)
+    assert len(left) < 1.2 * len(ids) < len(spokes) / 2
+
+
 def test_similar_documents_of_a_table(spark, small_dir):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     rows = queries.similar_documents(spark, small_dir).collect()
