@@ -163,14 +163,19 @@ def load_batch(batch: DataFrame, store: IncrementalStore, batch_id: int, cfg: Pi
     batch = batch.select(*TRANSACTION_COLUMNS)
     staging = f"{store.root}/staging/batch_id={batch_id}"
     changed = store.history.add(batch.withColumn("row_no", F.monotonically_increasing_id()), batch_id)
-    writers.write_table(changed, f"{staging}/changed")
-    changed = store.spark.read.schema(changed.schema).parquet(f"{staging}/changed")
-
-    new = row_features(changed.filter("is_new"), cfg).withColumn("previous_amount", F.col("previous"))
+    changed = changed.filter(F.upper("transaction_status") == cfg.success_status)
+    late = store.history.has_rows_before(batch_id)
+    if late:
+        writers.write_table(changed, f"{staging}/changed")
+        changed = store.spark.read.schema(changed.schema).parquet(f"{staging}/changed")
+
+    # Rows move to their partition's task before they get more columns.
+    arrived = changed.filter("is_new").hint("rebalance", "state", "period")
+    new = row_features(arrived, cfg).withColumn("previous_amount", F.col("previous"))
     new = compare_with_previous(reports.clean_transactions(new, cfg), cfg).select(*store._clean_schema().names)
-    overwrite_partitions(new.hint("rebalance", "state", "period"), store.clean, "state", "period", "batch_id")
-    corrected = changed.filter(~F.col("is_new") & (F.upper("transaction_status") == cfg.success_status))
-    if not corrected.isEmpty():
+    overwrite_partitions(new, store.clean, "state", "period", "batch_id")
+    corrected = changed.filter(~F.col("is_new"))
+    if late and not corrected.isEmpty():
         _restate(store, corrected, f"{staging}/restated", cfg)
 
     store.monthly.add(monthly_parts(batch, cfg), batch_id)

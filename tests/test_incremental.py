@@ -87,6 +87,14 @@ def test_second_delivery_reads_new_files_and_rewrites_successors_only(spark, tmp
     assert store.history.rows().groupBy("batch_id").count().orderBy("batch_id").collect() == [(0, 4), (1, 3)]
 
 
+def test_first_load_stages_no_copy_of_its_rows(spark, tmp_path):
+    store = incremental.IncrementalStore(spark, str(tmp_path / "inc"))
+    made = spark.createDataFrame([_row(1, 1, 0, 10), _row(2, 1, 3, 100), _row(3, None, 5, 7, "Failed")], TRANSACTION_SCHEMA)
+    incremental.load_batch(made, store, 0)
+    assert {(r["transaction_id"], r["previous_amount"]) for r in store.clean_rows().collect()} == {(1, None), (2, 10.0)}
+    assert not (tmp_path / "inc" / "staging").exists()
+
+
 def test_job_functions(spark):
     folder = data_dir("sf0.001")
     con = duck_for(folder)
