@@ -33,8 +33,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Documents that pass the text rules and the learned quality verdict; null and very short texts go."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = quality.train(*quality.labelled_sample(docs, labels, LABELLED_ROWS, LABELLED_CHARS))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return quality.score_quality(rows, model, columns=("row",)).filter("kept").select("row.*")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    return quality.score_quality(rows, model, columns=("row",), text_in="row").filter("kept").select("row.*")
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -187,15 +187,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, max_chars: in
 
 
 def score_quality(
-    docs: DataFrame, model: QualityModel | None, rules: QualityRules = QualityRules(), columns: tuple[str, ...] = ("doc_id",)
+    docs: DataFrame,
+    model: QualityModel | None,
+    rules: QualityRules = QualityRules(),
+    columns: tuple[str, ...] = ("doc_id",),
+    text_in: str | None = None,
 ) -> DataFrame:
     """The given columns with each text's statistics, ``base_failed``, ``probability`` and ``kept``.
 
     Null and empty texts have no words and fail. Without a model the base
     rules alone decide and the probability is null. To keep rows whole whatever
-    their columns are called, pass them as one struct column.
+    their columns are called, pass them as one struct column. If ``text_in``
+    names it, the text is read from there and each row moves with one copy of it.
     """
-    source = docs.select(*columns, F.col("text").alias("__text"))
+    source = docs.select(*columns, *([] if text_in else [F.col("text").alias("__text")]))
     shape = source.select(*columns).schema
     ddl = ", ".join(
         [f"`{f.name}` {f.dataType.simpleString()}" for f in shape]
@@ -205,7 +210,8 @@ def score_quality(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, starts in text_slices(batch.column(batch.num_columns - 1)):
+            texts = batch.column(columns.index(text_in)).field("text") if text_in else batch.column(len(columns))
+            for lo, hi, data, starts in text_slices(texts):
                 begin, end = words(data)
                 keys = hash_spans(data, begin, end)
                 found = text_statistics(data, starts, begin, end, keys)

@@ -33,7 +33,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def hand_back_memory() -> None:
-    """Return freed memory to the machine: Spark reuses its Python workers, and their C library would keep it."""
+    """Return freed memory to the machine: Spark reuses its Python workers, and their C library and Arrow would keep it."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)

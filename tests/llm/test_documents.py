@@ -138,6 +138,16 @@ def test_statistics_equal_plain_version(spark, odd_texts):
         assert rows[i]["base_failed"] == failed and rows[i]["kept"] == (not failed)
 
 
+def test_quality_reads_the_text_inside_a_whole_row(spark, odd_texts):
+    texts = ["one two three four five " * 3 + " ".join(map(str, range(60))), None, *odd_texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = quality.score_quality(docs.select(F.struct("*").alias("row")), None, columns=("row",), text_in="row")
+    apart = quality.score_quality(docs, None, columns=("doc_id", "text"))
+    assert sorted(whole.select("row.*", *quality.STATISTICS, "kept").collect(), key=lambda r: r["doc_id"]) == sorted(
+        apart.select("doc_id", "text", *quality.STATISTICS, "kept").collect(), key=lambda r: r["doc_id"]
+    )
+
+
 def test_quality_model_is_right_on_unseen_labels(spark):
     folder = data_dir("sf0.01")
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
