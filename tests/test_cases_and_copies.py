@@ -14,9 +14,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cases import number_cases, summarize_cases
+from ledgerlens.operators.features import enrich
 from ledgerlens.operators.pseudonyms import replace_ids
+from ledgerlens.operators.reports import clean_transactions, customer_risk_profile, refreshed_profiles
 from ledgerlens.plans import closes, core, customers, risk, sharing
 from ledgerlens.sources.readers import read_table
+from ledgerlens.sources.schema import TRANSACTION_SCHEMA
 from tests.compare import assert_same, spark_rows
 from tests.conftest import data_dir, duck_for
 
@@ -155,3 +158,38 @@ def test_live_profiles(spark, folder):
         assert row["tier_changed"] == (row["previous_tier"] != row["customer_risk_tier"])
         had = old["total_transactions"] if old else 0
         assert row["total_transactions"] == had + row["live_transactions"]
+
+
+def test_refreshed_profiles_equal_profiles_of_each_history(spark, tmp_path):
+    draw = random.Random(5)
+    names = TRANSACTION_SCHEMA.names
+    rows = []
+    for i in range(600):
+        # Made-up transactions, with customers active in some months only.
+        values = dict.fromkeys(names) | {
+            "transaction_id": i,
+            "customer_id": draw.choice([None, *range(12)]),
+            "transaction_date": draw.choice([None, *(dt.date(2024, m, d) for m in (1, 2, 5) for d in (1, 2, 28))]),
+            "transaction_time": draw.choice([None, "07:10:00", "07:20:00", "22:00:00"]),
+            "transaction_amount": draw.choice([None, math.nan, 1.0, 2.0, 10.0, 40.0]),
+            "transaction_status": draw.choice(["Success", "SUCCESS", "Failed", None]),
+            "credit_score": draw.choice([None, 500, 600, 700]),
+            "is_fraud": int(i % 97 == 0),
+            "state": draw.choice(["a", "b"]),
+        }
+        rows.append(tuple(values.values()))
+    for part, chosen in (("exported", rows[:450]), ("live", rows[450:])):
+        spark.createDataFrame(chosen, TRANSACTION_SCHEMA).write.parquet(f"{tmp_path}/{part}")
+    exported, live = (spark.read.schema(TRANSACTION_SCHEMA).parquet(f"{tmp_path}/{part}") for part in ("exported", "live"))
+
+    refreshed = refreshed_profiles(exported, live)
+    whole = customer_risk_profile(clean_transactions(enrich(exported.unionByName(live))))
+    assert Counter(spark_rows(refreshed.select(*whole.columns))) == Counter(spark_rows(whole))
+    before = customer_risk_profile(clean_transactions(enrich(exported)))
+    tiers = {r["customer_id"]: r["customer_risk_tier"] for r in before.collect()}
+    assert {r["customer_id"]: r["previous_tier"] for r in refreshed.collect()} == {
+        r["customer_id"]: tiers.get(r["customer_id"]) for r in whole.collect()
+    }
+    # Once for the measures and once for the spikes.
+    plan = refreshed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 4
