@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,7 +38,6 @@ from ledgerlens.operators.features import (
     flag_large,
     row_features,
 )
-from ledgerlens.operators.sequence import day_hour_segments
 from ledgerlens.sources import writers
 from ledgerlens.sources.readers import stream_transactions, table_path
 from ledgerlens.sources.schema import ENRICHED_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
@@ -75,7 +74,7 @@ class IncrementalStore:
             order_by=(*CUSTOMER_ORDER, "transaction_amount", "batch_id", "row_no"),
             value="transaction_amount",
             period=F.coalesce(quarter, F.lit(-1)),
-            segments=day_hour_segments("transaction_date", "transaction_time"),
+            segments=[("__month", F.trunc("transaction_date", "month"))],
         )
         columns = StructType(list(TRANSACTION_SCHEMA.fields)).add("row_no", "long")
         self.history = CustomerHistory(spark, f"{self.root}/history", columns, order)
@@ -158,6 +157,22 @@ def _restate(store: IncrementalStore, corrected: DataFrame, staging: str, cfg: P
     overwrite_partitions(ready.hint("rebalance", "state", "period"), store.clean, "state", "period", "batch_id")
 
 
+def _with_previous(rows: DataFrame, previous: DataFrame) -> DataFrame:
+    """Stored rows with their ``previous`` amount, brought to the task that writes their partition.
+
+    Both tables go there in one move and meet by row number; a join would move
+    the wide rows twice. Rows of 16 neighbouring input splits stay together,
+    so a large partition is written by several tasks.
+    """
+    home = ["state", "period", "batch_id"]
+    both = rows.withColumn("__stored", F.lit(True)).unionByName(previous, allowMissingColumns=True)
+    # An empty state and none share a partition, so they must not be sorted apart.
+    both = both.withColumns({"state": F.nullif("state", F.lit("")), "__splits": F.shiftright("row_no", 33 + 4)})
+    both = both.repartition(*home, "__splits")
+    same_row = Window.partitionBy(*home, "__splits", "row_no")
+    return both.withColumn("previous", F.max("previous").over(same_row)).filter("__stored").drop("__stored", "__splits")
+
+
 def load_batch(batch: DataFrame, store: IncrementalStore, batch_id: int, cfg: PipelineConfig = DEFAULT_CONFIG) -> None:
     """Load newly arrived rows of the export. Loading a batch again under its number changes nothing."""
     batch = batch.select(*TRANSACTION_COLUMNS)
@@ -168,15 +183,20 @@ def load_batch(batch: DataFrame, store: IncrementalStore, batch_id: int, cfg: Pi
     if late:
         writers.write_table(changed, f"{staging}/changed")
         changed = store.spark.read.schema(changed.schema).parquet(f"{staging}/changed")
-
-    # Rows move to their partition's task before they get more columns.
-    arrived = changed.filter("is_new").hint("rebalance", "state", "period")
+        # Rows move to their partition's task before they get more columns.
+        arrived = changed.filter("is_new").hint("rebalance", "state", "period")
+    else:
+        # Only the columns that order a customer's rows are needed to find the previous amounts.
+        stored = store.history.rows().filter(F.col("batch_id") == batch_id)
+        stored = stored.filter(F.upper("transaction_status") == cfg.success_status)
+        arrived = _with_previous(stored, changed.select("state", "period", "batch_id", "row_no", "previous"))
     new = row_features(arrived, cfg).withColumn("previous_amount", F.col("previous"))
     new = compare_with_previous(reports.clean_transactions(new, cfg), cfg).select(*store._clean_schema().names)
     overwrite_partitions(new, store.clean, "state", "period", "batch_id")
-    corrected = changed.filter(~F.col("is_new"))
-    if late and not corrected.isEmpty():
-        _restate(store, corrected, f"{staging}/restated", cfg)
+    if late:
+        corrected = changed.filter(~F.col("is_new"))
+        if not corrected.isEmpty():
+            _restate(store, corrected, f"{staging}/restated", cfg)
 
     store.monthly.add(monthly_parts(batch, cfg), batch_id)
     store.loaded.add(posting_day(batch).groupBy("post_day").agg(F.count(F.lit(1)).alias("rows")), batch_id)

@@ -95,6 +95,26 @@ def test_first_load_stages_no_copy_of_its_rows(spark, tmp_path):
     assert not (tmp_path / "inc" / "staging").exists()
 
 
+def test_first_load_moves_whole_rows_once(spark):
+    rows = spark.createDataFrame(
+        [("a", 1, 0, 7, "made up"), ("a", 1, 0, 8, "text"), (None, 1, 0, 9, None)],
+        "state string, period int, batch_id long, row_no long, narration string",
+    )
+    amounts = [("a", 1, 0, 7, 5.0), (None, 1, 0, 9, 6.0), ("a", 1, 0, 8, None)]
+    previous = spark.createDataFrame(amounts, "state string, period int, batch_id long, row_no long, previous double")
+    placed = incremental._with_previous(rows, previous)
+    assert placed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = {(r["row_no"], r["narration"], r["previous"]) for r in placed.collect()}
+    assert found == {(7, "made up", 5.0), (8, "text", None), (9, None, 6.0)}
+
+
+def test_first_load_with_empty_and_missing_states(spark, tmp_path):
+    store = incremental.IncrementalStore(spark, str(tmp_path / "inc"))
+    made = [_row(i, i, day, i, state=state) for i, (day, state) in enumerate([(0, None), (200, None), (1, ""), (201, "")])]
+    incremental.load_batch(spark.createDataFrame(made, TRANSACTION_SCHEMA).coalesce(1), store, 0)
+    assert sorted((r["transaction_id"], r["state"]) for r in store.clean_rows().collect()) == [(i, None) for i in range(4)]
+
+
 def test_job_functions(spark):
     folder = data_dir("sf0.001")
     con = duck_for(folder)
